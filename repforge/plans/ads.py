@@ -384,3 +384,38 @@ SELECT project_id, cutoff_date, cutoff_date + 2 AS report_date, sum(cost) AS cos
 FROM f WHERE cutoff_date IS NOT NULL GROUP BY project_id, cutoff_date
 """
 
+
+
+def plan_vs_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily planned budget (from the monthly plan spread) against actual ad spend.
+
+    Both sides are reduced to one row per project and day before the full
+    outer join.
+    """
+    from repforge.plans.monthly import plan_daily_spread
+
+    plan = plan_daily_spread(spark, data_dir).groupBy("project_id", F.col("days").alias("day")).agg(
+        F.sum("budget_day").alias("plan_budget")
+    )
+    fact = unique_lines(ad_rows(spark, data_dir)).where(F.col("report_date").isNotNull()).groupBy(
+        "project_id", F.col("report_date").alias("day")
+    ).agg(F.sum("cost").alias("fact_cost"))
+    j = plan.join(fact, ["project_id", "day"], "full")
+    pace = F.when(F.col("plan_budget") != 0, F.col("fact_cost") / F.col("plan_budget"))
+    return j.select("project_id", "day", "plan_budget", "fact_cost", pace.alias("pace"))
+
+
+def _plan_vs_fact_sql() -> str:
+    from repforge.plans.monthly import PLAN_DAILY_SPREAD_SQL
+
+    return f"""
+WITH p AS (SELECT project_id, days AS day, sum(budget_day) AS plan_budget FROM ({PLAN_DAILY_SPREAD_SQL}) s GROUP BY ALL),
+     f AS (SELECT project_id, report_date AS day, sum(cost) AS fact_cost FROM ({UNIQUE_AD_LINES_SQL}) u
+           WHERE report_date IS NOT NULL GROUP BY ALL)
+SELECT project_id, day, plan_budget, fact_cost,
+       CASE WHEN plan_budget <> 0 THEN fact_cost / plan_budget END AS pace
+FROM p FULL JOIN f USING (project_id, day)
+"""
+
+
+PLAN_VS_FACT_DAILY_SQL = _plan_vs_fact_sql()

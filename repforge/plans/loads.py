@@ -26,6 +26,7 @@ from repforge.sinks.tables import (
     load_partitioned,
     load_table,
     load_report,
+    read_back,
     read_loaded,
     write_with_policy,
 )
@@ -52,8 +53,9 @@ def ad_export_warehouse_load(
     """
     target = target or new_location(spark, "ad_stats_typed")
     typed = ad_rows(spark, data_dir)
-    loaded = load_partitioned(typed, target, "report_date", "DAY", mode=mode)
-    for r in load_report(spark, target).collect():
+    load_table(typed, target, mode=mode, partition_by=["report_date"])
+    loaded, report = read_back(spark, target, typed)
+    for r in report.collect():
         log.info("piece %s: %d rows", r["piece"], r["n_rows"])
     return loaded
 
@@ -218,6 +220,7 @@ def daily_run_entry(
     )
     plan = load_chunked(rows, target, mode=mode, max_size=max_size)
     log.info("daily run: plan %s", plan)
-    for r in load_report(spark, target).collect():
+    loaded, report = read_back(spark, target, rows)
+    for r in report.collect():
         log.info("piece %s: %d rows", r["piece"], r["n_rows"])
-    return read_loaded(spark, target, rows)
+    return loaded

@@ -21,6 +21,7 @@ WITH_SQL = [
     (ads.cost_per_lead_monthly, ads.COST_PER_LEAD_MONTHLY_SQL),
     (ads.month_to_date_pacing, ads.MONTH_TO_DATE_PACING_SQL),
     (ads.weekly_project_summary, ads.WEEKLY_PROJECT_SUMMARY_SQL),
+    (ads.plan_vs_fact_daily, ads.PLAN_VS_FACT_DAILY_SQL),
     (leads.lead_day_keys, leads.LEAD_DAY_KEYS_SQL),
     (leads.lead_amounts, leads.LEAD_AMOUNTS_SQL),
     (leads.comment_number_counts, leads.COMMENT_NUMBER_COUNTS_SQL),
