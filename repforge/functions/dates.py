@@ -25,11 +25,8 @@ def parse_report_date(c) -> Column:
     inputs are converted directly.
     """
     s = _col(c).cast("string")
-    y = F.regexp_extract(s, _DATE_PREFIX, 1)
-    m = F.regexp_extract(s, _DATE_PREFIX, 3)
-    d = F.regexp_extract(s, _DATE_PREFIX, 4)
-    text = F.concat_ws("-", y, m, d)
-    return F.when(y != "", F.try_to_date(text, "y-M-d"))
+    prefix = F.regexp_extract(s, _DATE_PREFIX, 0)
+    return F.when(prefix != "", F.try_to_date(F.translate(prefix, "/", "-"), "y-M-d"))
 
 
 def epoch_day_key(c) -> Column:

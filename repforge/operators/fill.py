@@ -37,7 +37,7 @@ def fill_forward(
     out = out or f"{value}_filled"
     keys = list(keys)
     kcols = [*keys, order]
-    distinct = df.select(*[_q(c) for c in kcols], _q(value)).dropDuplicates(kcols)
+    distinct = df.select(*[_q(c) for c in kcols], _q(value)).distinct()
     b = F.floor(_q(order) / F.lit(bucket_size)).alias("_bucket")
     d = distinct.withColumn("_bucket", b)
 

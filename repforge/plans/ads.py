@@ -26,7 +26,7 @@ from repforge.plans.common import (
     duck_date,
     is_answered,
     read_table,
-    unique_lines,
+    unique_ad_rows,
 )
 
 # Weekly reporting parameters of the agency report.
@@ -43,7 +43,7 @@ def daily_cost_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     ``' search'`` and ``'SEARCH'`` are one source; NULL sources and NULL days
     form their own groups.
     """
-    ads = unique_lines(ad_rows(spark, data_dir))
+    ads = unique_ad_rows(spark, data_dir, ["report_date", "project_id", "utm_source", "impressions", "clicks", "cost"])
     return ads.groupBy(
         F.col("report_date").alias("report_day"),
         "project_id",
@@ -80,7 +80,7 @@ def weekly_report_rollup(
     range form one row per project with NULL cut-off.  The cut-off is a closed
     form, so no calendar table is joined.
     """
-    ads = unique_lines(ad_rows(spark, data_dir))
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "impressions", "clicks", "cost"])
     cut = cutoff_date(F.col("report_date"), control_day, lag, start, end)
     return ads.groupBy("project_id", cut.alias("cutoff_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -121,7 +121,7 @@ def top_campaigns_by_cost(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     NULL cost are not ranked; ties go to the smaller campaign id.  The window
     runs over per-campaign totals, and Spark pushes the rank limit into it.
     """
-    ads = unique_lines(ad_rows(spark, data_dir))
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "campaign_id", "cost"])
     per = ads.groupBy("project_id", "campaign_id").agg(
         F.sum("cost").alias("cost"), F.count(F.lit(1)).alias("n_rows")
     ).where(F.col("cost").isNotNull())
@@ -143,7 +143,7 @@ WHERE rank_no <= 10
 
 def late_rows_report(spark: SparkSession, data_dir: str, late_after_days: int = 2) -> DataFrame:
     """Per project: lines, dated lines, lines loaded more than 2 days late, longest delay."""
-    ads = unique_lines(ad_rows(spark, data_dir))
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "loaded_at"])
     delay = F.datediff(F.to_date("loaded_at"), F.col("report_date"))
     return ads.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -262,7 +262,7 @@ def cost_per_lead_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides are aggregated to project and month before the full outer
     join, so the join sees one row per project-month on each side.
     """
-    ads = unique_lines(ad_rows(spark, data_dir))
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"])
     cost = _monthly_cost(ads)
     leads = read_table(spark, data_dir, "leads").groupBy(
         "project_id", F.trunc(F.to_date("created_at"), "month").alias("month")
@@ -295,7 +295,7 @@ def month_to_date_pacing(spark: SparkSession, data_dir: str, as_of="2024-06-15")
     this_month = d.replace(day=1)
     prev_end = this_month - _dt.timedelta(days=1)
     prev_start = prev_end.replace(day=1)
-    ads = unique_lines(ad_rows(spark, data_dir)).where(F.col("report_date").between(prev_start, d))
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"]).where(F.col("report_date").between(prev_start, d))
     in_prev = F.col("report_date") <= F.lit(prev_end)
     cost = ads.groupBy("project_id").agg(
         F.sum(F.when(in_prev, F.col("cost"))).alias("prev_month_cost"),
@@ -342,7 +342,7 @@ def weekly_project_summary(
     def week(day):
         return cutoff_date(day, control_day, lag, start, end)
 
-    ads = unique_lines(ad_rows(spark, data_dir)).select(
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"]).select(
         "project_id", week(F.col("report_date")).alias("cutoff_date"), F.col("cost").cast("bigint").alias("cost"),
         F.lit(0).cast("bigint").alias("lead"), F.lit(0).cast("bigint").alias("answered"),
     )
@@ -397,7 +397,7 @@ def plan_vs_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_daily_spread(spark, data_dir).groupBy("project_id", F.col("days").alias("day")).agg(
         F.sum("budget_day").alias("plan_budget")
     )
-    fact = unique_lines(ad_rows(spark, data_dir)).where(F.col("report_date").isNotNull()).groupBy(
+    fact = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"]).where(F.col("report_date").isNotNull()).groupBy(
         "project_id", F.col("report_date").alias("day")
     ).agg(F.sum("cost").alias("fact_cost"))
     j = plan.join(fact, ["project_id", "day"], "full")

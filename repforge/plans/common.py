@@ -29,7 +29,7 @@ def type_ad_rows(df: DataFrame) -> DataFrame:
     """
     typed = {"report_date": parse_report_date("report_date"), "cost": parse_rounded_int("cost")}
     typed.update({c: parse_int(c) for c in AD_COUNT_COLUMNS})
-    return df.withColumns(typed)
+    return df.withColumns({k: v for k, v in typed.items() if k in df.columns})
 
 
 def ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,18 @@ def unique_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(list(LINE_KEY))
 
 
+def unique_ad_rows(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+    """Typed ad rows, one per exported line, with the line key and ``columns``.
+
+    Copies of a line are identical as landed text, so a ``distinct`` over the
+    needed columns keeps exactly one row per ``(file_id, line_no)``; it is a
+    hash aggregate that combines map-side.  Typing runs after the shuffle, on
+    fewer rows and in as many tasks as the shuffle has, whatever the input split.
+    """
+    cols = list(dict.fromkeys([*LINE_KEY, *columns]))
+    return type_ad_rows(read_table(spark, data_dir, "ad_stats").select(*cols).distinct())
+
+
 def is_answered(status) -> F.Column:
     """Call status ``answered``, trimmed and ignoring case."""
     s = F.col(status) if isinstance(status, str) else status

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.operators.latest import upsert_latest
+from repforge.operators.latest import latest_per_key, upsert_latest
 from repforge.plans.common import AD_COUNT_COLUMNS, ad_rows, read_table, type_ad_rows
 from repforge.session import materialize, new_location, path_exists, remove_own_path
 from repforge.sinks.tables import (
@@ -158,10 +158,12 @@ def merge_latest_ad_rows(spark: SparkSession, updates: DataFrame, target: str) -
     """
     cols = [*LATEST_KEY, *[c for c in updates.columns if c not in LATEST_KEY]]
     upd = updates.select(*cols)
-    if path_exists(spark, target):
-        current = spark.read.schema(upd.schema).parquet(target).select(*cols)
-    else:
-        current = spark.createDataFrame([], upd.schema)
+    if not path_exists(spark, target):
+        # First load: nothing to merge with, so no staging copy is needed.
+        merged = latest_per_key(upd, LATEST_KEY, [F.col(o) for o in LATEST_ORDER])
+        merged.write.mode("errorifexists").parquet(target)
+        return spark.read.schema(upd.schema).parquet(target).select(*cols)
+    current = spark.read.schema(upd.schema).parquet(target).select(*cols)
     merged = upsert_latest(current, upd, LATEST_KEY, LATEST_ORDER)
     staged, staging = materialize(merged, "ad_latest_stage")
     staged.write.mode("overwrite").parquet(target)

@@ -64,9 +64,10 @@ FROM ({PLAN_DAILY_SPREAD_SQL}) s JOIN monthly_plans p
 def tag_plans_with_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan with its project's client and object and its month's first and last day."""
     plans = read_table(spark, data_dir, "monthly_plans").select("plan_id", "project_id", "plan_month")
-    projects = read_table(spark, data_dir, "projects").select("project_id", "client", "object")
-    # A project may appear twice in a dirty projects table; keep one row per id.
-    projects = projects.dropDuplicates(["project_id"])
+    projects = read_table(spark, data_dir, "projects").groupBy("project_id").agg(
+        # One row per project id even if the projects table repeats one, chosen deterministically.
+        F.min(F.struct("client", "object")).alias("_p")
+    ).select("project_id", "_p.client", "_p.object")
     tagged = tag_project(plans.join(projects, "project_id", "left"), "plan_month")
     return tagged.select("plan_id", "project_id", "plan_month", "client", "object", "period_start", "period_end")
 

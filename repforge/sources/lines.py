@@ -67,7 +67,7 @@ def file_separators(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     first = lines.where(F.col("line_no") == 1).select(
         "file_id", clean_line("line", "line_no").alias("_first")
-    ).dropDuplicates(["file_id"])
+    ).distinct()
     j = files.select("file_id", "name").join(first, "file_id", "left")
     return j.select("file_id", detect_separator("_first", "name").alias("sep"))
 

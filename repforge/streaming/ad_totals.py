@@ -24,7 +24,7 @@ TOTAL_KEYS = ("project_id", "report_day")
 
 def daily_totals(rows: DataFrame) -> DataFrame:
     """Totals per project and report day of typed, de-duplicated ad rows (batch or stream)."""
-    typed = type_ad_rows(rows).dropDuplicates(list(LINE_KEY))
+    typed = type_ad_rows(rows.dropDuplicates(list(LINE_KEY)))
     return typed.groupBy("project_id", F.col("report_date").alias("report_day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("clicks").alias("clicks"),
