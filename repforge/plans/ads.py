@@ -419,3 +419,45 @@ FROM p FULL JOIN f USING (project_id, day)
 
 
 PLAN_VS_FACT_DAILY_SQL = _plan_vs_fact_sql()
+
+
+def ad_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, clicks and spend per project, month and normalized device, with shares.
+
+    ``device`` is trimmed and lower-cased (NULL stays its own group); each
+    share is the device's part of the project's monthly total, NULL when that
+    total is NULL or 0.  Undated lines are left out.  The shares are a window
+    over the per-device totals, which are a handful of rows per project-month.
+    """
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "device", "impressions", "clicks", "cost"])
+    per = ads.where(F.col("report_date").isNotNull()).groupBy(
+        "project_id", F.trunc("report_date", "month").alias("month"), normalize_label("device").alias("device")
+    ).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("cost").alias("cost"),
+    )
+    w = Window.partitionBy("project_id", "month")
+
+    def share(c):
+        total = F.sum(c).over(w)
+        return F.when(total != 0, F.col(c) / total)
+
+    return per.select(
+        "project_id", "month", "device", "n_rows", "impressions", "clicks", "cost",
+        share("impressions").alias("impressions_share"), share("clicks").alias("clicks_share"),
+        share("cost").alias("cost_share"),
+    )
+
+
+AD_DEVICE_MIX_SQL = f"""
+WITH per AS (SELECT project_id, CAST(date_trunc('month', report_date) AS DATE) AS month, lower(trim(device)) AS device,
+                    count(*) AS n_rows, sum(impressions) AS impressions, sum(clicks) AS clicks, sum(cost) AS cost
+             FROM ({UNIQUE_AD_LINES_SQL}) u WHERE report_date IS NOT NULL GROUP BY ALL)
+SELECT *,
+  CASE WHEN sum(impressions) OVER w <> 0 THEN impressions / sum(impressions) OVER w END AS impressions_share,
+  CASE WHEN sum(clicks) OVER w <> 0 THEN clicks / sum(clicks) OVER w END AS clicks_share,
+  CASE WHEN sum(cost) OVER w <> 0 THEN cost / sum(cost) OVER w END AS cost_share
+FROM per WINDOW w AS (PARTITION BY project_id, month)
+"""

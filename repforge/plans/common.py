@@ -60,7 +60,7 @@ def is_answered(status) -> F.Column:
     return F.lower(F.trim(s)) == F.lit("answered")
 
 
-# DuckDB expressions used by the reference queries to state the same typing in SQL.
+# DuckDB expressions that state the same typing in SQL, for the equivalent SQL kept beside each job.
 def duck_date(c: str) -> str:
     pat = "'^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})'"
     ok = f"(regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') OR regexp_matches({c}, '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}'))"

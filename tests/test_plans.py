@@ -1,4 +1,4 @@
-"""Reporting jobs against DuckDB reference SQL and Python brute force."""
+"""Reporting jobs against equivalent DuckDB SQL and Python brute force."""
 
 import json
 import os
@@ -22,6 +22,7 @@ WITH_SQL = [
     (ads.month_to_date_pacing, ads.MONTH_TO_DATE_PACING_SQL),
     (ads.weekly_project_summary, ads.WEEKLY_PROJECT_SUMMARY_SQL),
     (ads.plan_vs_fact_daily, ads.PLAN_VS_FACT_DAILY_SQL),
+    (ads.ad_device_mix, ads.AD_DEVICE_MIX_SQL),
     (leads.lead_day_keys, leads.LEAD_DAY_KEYS_SQL),
     (leads.lead_amounts, leads.LEAD_AMOUNTS_SQL),
     (leads.comment_number_counts, leads.COMMENT_NUMBER_COUNTS_SQL),
