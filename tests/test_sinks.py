@@ -145,3 +145,10 @@ def test_validation_quarantine(spark, sf0001, scratch):
     assert bad.count() == 0
     reasons = {r.reason for r in spark.read.parquet(f"{scratch}/q").select("reason").distinct().collect()}
     assert reasons <= {"bad_date", "bad_number", "negative", "clicks_over_impressions"}
+
+
+def test_cli_parses_tokens():
+    from repforge.plans.loads import parse_cli_args
+
+    assert parse_cli_args(["project=1001", "date=2024-06-15", "filter=a=b", "flag", "project=7", "x="]) == {
+        "project": "1001", "date": "2024-06-15", "filter": "a=b", "x": ""}
