@@ -1,6 +1,6 @@
 """Command-line entry point for the daily ad-row load.
 
-    spark-submit -m repforge.cli --data-dir /data/marketing --target /warehouse/ad_rows \\
+    python -m repforge.cli --data-dir /data/marketing --target /warehouse/ad_rows \\
         project=1001 date=2024-06-15 truncate=TRUE max_size=9
 
 Arguments after the options are ``key=value`` tokens: split at the first

@@ -25,8 +25,8 @@ def parse_report_date(c) -> Column:
     inputs are converted directly.
     """
     s = _col(c).cast("string")
-    prefix = F.regexp_extract(s, _DATE_PREFIX, 0)
-    return F.when(prefix != "", F.try_to_date(F.translate(prefix, "/", "-"), "y-M-d"))
+    prefix = F.nullif(F.regexp_extract(s, _DATE_PREFIX, 0), F.lit(""))
+    return F.try_to_date(F.translate(prefix, "/", "-"), "y-M-d")
 
 
 def epoch_day_key(c) -> Column:

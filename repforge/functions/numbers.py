@@ -26,15 +26,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _plain_number(s: Column) -> Column:
+    """The text itself when it is a plain decimal number, else NULL (one regex pass)."""
+    return F.nullif(F.regexp_extract(s, DECIMAL_PATTERN, 0), F.lit(""))
+
+
 def parse_decimal(c) -> Column:
     """Text that is a plain decimal number (spaces trimmed) as a double, else NULL."""
-    s = F.trim(_col(c).cast("string"))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    return _plain_number(F.trim(_col(c).cast("string"))).try_cast("double")
 
 
 def _to_int32(d: Column) -> Column:
-    """Double truncated toward zero, NULL outside the 32-bit range."""
-    return F.when((d >= F.lit(INT_MIN)) & (d < F.lit(INT_MAX + 1.0)), d.cast("int"))
+    """Double truncated toward zero, NULL outside the 32-bit range (``try_cast``)."""
+    return d.try_cast("int")
 
 
 def parse_plain_int(c) -> Column:
@@ -60,10 +64,10 @@ def parse_rounded_int(c) -> Column:
     Removes all whitespace, turns every comma into a dot, removes non-ASCII
     characters, then reads a plain decimal number and rounds it with banker's
     rounding (``bround``).  ``'1,234'`` is therefore 1 and ``'1,234.5'`` NULL.
+    Whitespace and non-ASCII characters are disjoint from the comma, so the
+    two removals run as one regex.
     """
-    s = _col(c).cast("string")
-    s = F.regexp_replace(s, r"\s+", "")
-    s = F.regexp_replace(s, ",", ".")
-    s = F.regexp_replace(s, _NON_ASCII, "")
-    d = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    s = F.regexp_replace(_col(c).cast("string"), r"\s+|[^\x00-\x7F]+", "")
+    s = F.translate(s, ",", ".")
+    d = _plain_number(s).try_cast("double")
     return _to_int32(F.bround(d, 0))
