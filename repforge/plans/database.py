@@ -18,6 +18,12 @@ FROM ad_stats GROUP BY project_id, account
 """
 
 
+def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct campaigns per project and ad account, run as SQL over the warehouse."""
+    register_tables(spark, data_dir, ["ad_stats"])
+    return run_sql(spark, ACCOUNT_SUMMARY_SQL)
+
+
 def warehouse_sql_to_database(
     spark: SparkSession,
     data_dir: str,
@@ -31,8 +37,7 @@ def warehouse_sql_to_database(
 
     Returns the database table read back after the write.
     """
-    register_tables(spark, data_dir, ["ad_stats"])
-    result = run_sql(spark, ACCOUNT_SUMMARY_SQL)
+    result = account_summary(spark, data_dir)
     write_jdbc(result, url, table, mode=mode, properties=properties, batch_size=batch_size)
     return read_jdbc(spark, url, table, properties)
 

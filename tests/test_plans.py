@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from repforge.plans import ads, api, calls, exports, jobs, labels, leads, monthly
+from repforge.plans import ads, api, calls, database, exports, jobs, labels, leads, monthly
 from tests.helpers import duck, spark_rows
 
 WITH_SQL = [
@@ -23,6 +23,7 @@ WITH_SQL = [
     (ads.weekly_project_summary, ads.WEEKLY_PROJECT_SUMMARY_SQL),
     (ads.plan_vs_fact_daily, ads.PLAN_VS_FACT_DAILY_SQL),
     (ads.ad_device_mix, ads.AD_DEVICE_MIX_SQL),
+    (database.account_summary, database.ACCOUNT_SUMMARY_SQL),
     (leads.lead_day_keys, leads.LEAD_DAY_KEYS_SQL),
     (leads.lead_amounts, leads.LEAD_AMOUNTS_SQL),
     (leads.comment_number_counts, leads.COMMENT_NUMBER_COUNTS_SQL),
