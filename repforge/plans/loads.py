@@ -125,27 +125,35 @@ def validate_ad_rows(typed: DataFrame, raw: DataFrame | None = None) -> DataFram
     return typed.withColumn("reason", reason)
 
 
-def ad_stats_validation_quarantine(
-    spark: SparkSession, data_dir: str, clean_target: str | None = None, quarantine_target: str | None = None
-) -> DataFrame:
+def ad_stats_validation_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split typed ad rows into a clean table and a quarantine carrying the reason.
 
-    Both tables are written from one cached pass; the result stacks them
-    back, one row per input row.
+    Both tables are written by one job in one pass over the input, as the
+    two partitions of ``target``: ``<target>/outcome=clean`` holds the clean
+    rows and ``<target>/outcome=quarantine`` the rows with a reason.  The
+    result stacks them back, one row per input row.
     """
-    clean_target = clean_target or new_location(spark, "ad_stats_clean")
-    quarantine_target = quarantine_target or new_location(spark, "ad_stats_quarantine")
+    target = target or new_location(spark, "ad_stats_checked")
     raw = read_table(spark, data_dir, "ad_stats")
     numbers = [*AD_COUNT_COLUMNS, "cost"]
     withraw = raw.select("*", *[F.col(c).alias(f"_raw_{c}") for c in numbers])
     checked = validate_ad_rows(type_ad_rows(withraw)).select(
         "file_id", "line_no", "report_date", "impressions", "clicks", "conversions", "cost", "reason"
     )
-    checked.where(F.col("reason").isNull()).write.mode("overwrite").parquet(clean_target)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_target)
-    clean = read_loaded(spark, clean_target, checked)
-    quarantine = read_loaded(spark, quarantine_target, checked)
-    return clean.unionByName(quarantine)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    load_table(checked.withColumn("outcome", outcome), target, mode="truncate", partition_by=["outcome"],
+               check_empty=False)
+    return spark.read.schema(checked.schema).parquet(target).select(*checked.columns)
+
+
+def clean_table(spark: SparkSession, target: str) -> DataFrame:
+    """The clean rows written by ``ad_stats_validation_quarantine``."""
+    return spark.read.parquet(f"{target}/outcome=clean")
+
+
+def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantined rows, with their reason, written by ``ad_stats_validation_quarantine``."""
+    return spark.read.parquet(f"{target}/outcome=quarantine")
 
 
 def merge_latest_ad_rows(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:

@@ -137,15 +137,17 @@ def test_latest_upsert_idempotent(spark, sf0001, scratch):
 
 
 def test_validation_quarantine(spark, sf0001, scratch):
-    out = loads.ad_stats_validation_quarantine(spark, sf0001, f"{scratch}/clean", f"{scratch}/q")
+    t = f"{scratch}/checked"
+    out = loads.ad_stats_validation_quarantine(spark, sf0001, t)
     assert out.count() == spark.read.parquet(f"{sf0001}/ad_stats.parquet").count()
-    clean = spark.read.parquet(f"{scratch}/clean")
+    clean = loads.clean_table(spark, t)
+    quarantine = loads.quarantine_table(spark, t)
+    assert clean.count() + quarantine.count() == out.count()
     assert clean.where(F.col("reason").isNotNull()).count() == 0
     bad = clean.where(F.col("report_date").isNull() | (F.col("clicks") > F.col("impressions")) | (F.col("clicks") < 0))
     assert bad.count() == 0
-    reasons = {r.reason for r in spark.read.parquet(f"{scratch}/q").select("reason").distinct().collect()}
-    assert reasons <= {"bad_date", "bad_number", "negative", "clicks_over_impressions"}
-
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"bad_date", "bad_number", "negative", "clicks_over_impressions"} and reasons
 
 def test_cli_parses_tokens():
     from repforge.plans.loads import parse_cli_args
