@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repforge.llm import simhash
+from repforge.llm import line_dedup, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document: ``doc_id, fingerprint, component_id``."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dropped from every document because ten or more share them, and a digest of the kept text."""
+    kept = line_dedup.drop_common_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
