@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.llm import line_dedup, simhash
+from repforge.llm import line_dedup, quality, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,26 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
     """Lines dropped from every document because ten or more share them, and a digest of the kept text."""
     kept = line_dedup.drop_common_lines(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+GOOD_FROM = 0.3
+"""Documents with at least this probability of being good are taken as good."""
+
+
+def held_out(doc_id: Column) -> Column:
+    """One in five documents, by the CRC-32 of its id, is kept out of every model."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, fitted on the labelled documents that are not held out."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
+    return quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good text: ``doc_id, held_out, score, predicted``."""
+    docs = _table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         quality_model(spark, docs, data_dir).score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
