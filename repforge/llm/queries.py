@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.llm import line_dedup, quality, simhash
+from repforge.llm import line_dedup, packing, quality, simhash, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +46,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          quality_model(spark, docs, data_dir).score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+SEQUENCE_TOKENS = 2048
+PACKING_END_ID = 0
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Place of every document, or of its pieces of 2,048 tokens, in as few training sequences as possible."""
+    ids = tokens.encode(F.col("text"), _tokenizer("byte_bpe_50k.json"), PACKING_END_ID)
+    encoded = docs.select("doc_id", ids.alias("ids"))
+    pieces = encoded.select("doc_id", F.posexplode(packing.cut(F.col("ids"), SEQUENCE_TOKENS)).alias("piece", "p"))
+    digests = pieces.select("doc_id", "piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
+    return packing.pack(digests, capacity=SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pack_documents`` over all documents."""
+    return pack_documents(_table(spark, data_dir, "documents"))
