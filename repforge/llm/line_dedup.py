@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repforge.llm.storage import stage
+
 MIN_DOCUMENTS = 10
 MIN_CODE_POINTS = 1
 
@@ -44,7 +46,8 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lines = F.split(F.col(f"`{text_col}`"), "\n", -1)
     hashed = source.select("_doc", F.transform(F.transform(lines, line_key), _key_hash).alias("keys"))
     counts = hashed.select(F.explode_outer(F.array_distinct("keys")).alias("key")).where("key is not null")
-    common = counts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    # As a table of its own, Spark knows its size and can split a line that very many documents have.
+    common = stage(counts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents), "common_lines")
     places = hashed.select("_doc", F.posexplode_outer("keys").alias("pos", "key")).where("key is not null")
     dropped = places.join(common, "key", "left_semi").groupBy("_doc").agg(F.collect_set("pos").alias("_dropped"))
     # The split lines stay a column of their own: both uses below must not split the text again.
