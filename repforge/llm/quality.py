@@ -18,8 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The model is fitted on at most so many labelled texts of each class, none longer than this.
-SAMPLE_ROWS = 3000
+#: The model is fitted on about so many labelled documents of each class, without those longer than this.
+SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 3000
 DICTIONARY_BYTES = 1 << 19
 LEVEL = 6
@@ -76,23 +76,26 @@ def _fit_curve(margins: np.ndarray, good: np.ndarray, weights: np.ndarray) -> tu
     return float(w[0]), float(w[1] / scale)
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Fit on rows labelled 1 (good) or 0 (bad); other labels and null texts are ignored.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "quality") -> QualityModel:
+    """Fit on documents labelled 1 (good) or 0 (bad); other labels and null texts are ignored.
 
-    Takes a bounded sample for each class: the ``SAMPLE_ROWS`` different texts
-    of at most ``SAMPLE_CHARS`` characters that come first by hash, so the
-    same table always gives the same model.  Half of them go into the
+    About ``SAMPLE_ROWS`` labels of each class are taken by the hash of their
+    id, so the same tables always give the same model, and of their texts
+    those of at most ``SAMPLE_CHARS`` characters.  Half of these go into the
     dictionaries, the other half fix the curve, weighted to the share of each
-    class among all labelled rows.  Without rows of both classes the curve
-    stays flat at the share of good rows (one half if there are none).
+    class among all labels.  Without texts of both classes the curve stays
+    flat at the share of good labels (one half if there are none).
     """
-    rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").cast("int").alias("good")).where(
-        "text is not null and good in (0, 1)")
-    totals = dict(rows.groupBy("good").count().collect())
-    texts = {}
-    for label in (0, 1):
-        short = rows.where((F.col("good") == label) & (F.length("text") <= SAMPLE_CHARS)).select("text").distinct()
-        texts[label] = [r[0] for r in short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_ROWS).collect()]
+    labels = labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("good")).where(
+        "_id is not null and good in (0, 1)")
+    totals = dict(labels.groupBy("good").count().collect())
+    share_taken = F.when(F.col("good") == 1, SAMPLE_ROWS / totals.get(1, 1)).otherwise(SAMPLE_ROWS / totals.get(0, 1))
+    sample = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share_taken * (1 << 20))
+    text = F.col(f"`{text_col}`")
+    rows = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).where(F.length(text) <= SAMPLE_CHARS).select(
+        F.xxhash64(text).alias("order"), text.alias("text"), "good").collect()
+    texts = {label: list(dict.fromkeys(r["text"] for r in sorted(rows) if r["good"] == label)) for label in (0, 1)}
     bad, good = ("\n".join(texts[label][::2]).encode("utf-8", "replace")[-DICTIONARY_BYTES:] for label in (0, 1))
     model = QualityModel(good or b"\n" * 8, bad or b"\n" * 8)
     held = [(model.margin(t), label, totals[label] / len(texts[label][1::2])) for label in (0, 1) for t in texts[label][1::2]]

@@ -36,8 +36,7 @@ def held_out(doc_id: Column) -> Column:
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """The quality classifier, fitted on the labelled documents that are not held out."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    return quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(docs, _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
