@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.llm import line_dedup, packing, quality, simhash, tokens
+from repforge.llm import line_dedup, packing, quality, simhash, token_files, tokens
+from repforge.session import new_location
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,13 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``pack_documents`` over all documents."""
     return pack_documents(_table(spark, data_dir, "documents"))
+
+
+FILES_END_ID = 1
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into token files, then list what the files hold for each document."""
+    path = new_location(spark, "token_files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), FILES_END_ID)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
