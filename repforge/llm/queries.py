@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.llm import line_dedup, packing, quality, simhash, token_files, tokens
+from repforge.llm import byte_bpe, line_dedup, packing, quality, simhash, token_files, tokens
 from repforge.session import new_location
 
 
@@ -79,3 +79,12 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_location(spark, "token_files")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), FILES_END_ID)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a byte-level BPE and decode it again, with digests of both."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = _table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
