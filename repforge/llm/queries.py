@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.llm import byte_bpe, line_dedup, packing, quality, simhash, token_files, tokens
+from repforge.llm import byte_bpe, line_dedup, packing, quality, sharding, simhash, token_files, tokens
 from repforge.session import new_location
 
 
@@ -88,3 +88,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+SHARDS = 24
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of every document and its place there, for 24 shards of nearly equal bytes."""
+    placed = sharding.shard(_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
