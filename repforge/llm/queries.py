@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.llm import byte_bpe, line_dedup, packing, quality, sharding, simhash, token_files, tokens
+from repforge.llm import byte_bpe, line_dedup, packing, quality, sharding, simhash, token_files, tokens, url_templates
 from repforge.session import new_location
 
 
@@ -99,3 +99,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+URL_RULES = {"org/": True, "example.org/es/": False, "example.org/en/1": False, "com/fr/": True, "com/de/": False}
+"""Hosts with path prefixes, subdomains included, and whether their pages are allowed."""
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of each page is allowed, by rule or by the template of its path."""
+    judged = url_templates.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
