@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.llm import byte_bpe, line_dedup, packing, quality, sharding, simhash, token_files, tokens, url_templates
+from repforge.llm import (
+    byte_bpe,
+    imatch,
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    tokens,
+    url_templates,
+)
+from repforge.llm.storage import stage
 from repforge.session import new_location
 
 
@@ -109,3 +122,30 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of each page is allowed, by rule or by the template of its path."""
     judged = url_templates.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def edited_text(text: Column, other: Column) -> Column:
+    """A text with its second half replaced by as many first characters of another text, or all it has."""
+    half = F.floor(F.length(text) / 2).cast("int")
+    return F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(other, F.lit(1), half))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how like it those of its edited text and of the next document are.
+
+    The edited text ends with the beginning of the next document in descending order of id.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = imatch.lexicon(docs)
+    paired = neighbours.with_next(docs, "doc_id", {"next_text": "text"})
+    edited = paired.withColumn("edited", edited_text(F.col("text"), F.coalesce("next_text", F.lit(""))))
+    prints = imatch.with_fingerprint(edited, words, "text", "own")
+    prints = imatch.with_fingerprint(prints, words, "edited", "of_edited")
+    prints = stage(prints.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                                 F.sha2("edited", 256).alias("edited_sha256"), "own", "of_edited"), "fingerprints")
+    compared = neighbours.with_next(prints, "doc_id", {"of_next": "own"})
+    return compared.select(
+        "doc_id", "n_chars", "edited_sha256", imatch.as_text(F.col("own")).alias("fingerprint"),
+        imatch.as_text(F.col("of_edited")).alias("edited_fingerprint"),
+        imatch.likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),
+        F.coalesce(imatch.likeness(F.col("own"), F.col("of_next")), F.lit(0.0)).alias("near_next"))
