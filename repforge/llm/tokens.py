@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words with the space before them, and runs of white space: no token of a byte-level BPE or of a BPE
-#: with word ends crosses their borders, so they can be encoded one by one.
-CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: Letters of which any run is one word to the tokenizers, with nothing to compose and each lower-cased alone.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+#: Words with the space before them, other text up to the next white space, and runs of white space.  No token
+#: of a byte-level BPE or of a BPE with word ends crosses their borders, so they can be encoded one by one.
+CHUNKS = re.compile(rf" ?[{LETTERS}]++(?=[\s.,;:!?|]|$)| ?\S+|\s+(?!\S)|\s+")
+WORD = re.compile(rf" ?[{LETTERS}]+")
 #: White space for Python but not for the tokenizers; texts with these are encoded in one piece.
 OTHER_SPACE = re.compile("[\x1c-\x1f]")
-#: Chunks whose ids a Python worker keeps; the memory stays under about 150 MB.
-KEPT_CHUNKS = 500_000
+#: Chunks whose ids a Python worker keeps; the memory stays under about 250 MB.
+KEPT_CHUNKS = 1_000_000
 
 
 class TextEncoder(dict):
@@ -28,14 +31,25 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.tokenizer.no_truncation()
+        self.merge = self.tokenizer.model.tokenize
+        self.spelled = {ord(c): self._spell(c) for c in map(chr, range(256)) if WORD.fullmatch(c + "a")}
+
+    def _spell(self, letter: str) -> str:
+        """A letter or space as the tokenizer's model gets to see it."""
+        if self.tokenizer.normalizer:
+            letter = self.tokenizer.normalizer.normalize_str(letter)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KEPT_CHUNKS:
             self.clear()
-        ids = self._encode(chunk)
+        if WORD.fullmatch(chunk):
+            ids = array("I", [token.id for token in self.merge(chunk.translate(self.spelled))]).tobytes()
+        else:
+            ids = self._encode(chunk)
         if len(chunk) <= 64:
             self[chunk] = ids
         return ids
