@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from repforge.llm import (
     byte_bpe,
+    hash_forest,
     imatch,
     line_dedup,
     neighbours,
@@ -149,3 +150,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         imatch.as_text(F.col("of_edited")).alias("edited_fingerprint"),
         imatch.likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),
         F.coalesce(imatch.likeness(F.col("own"), F.col("of_next")), F.lit(0.0)).alias("near_next"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one: ``query_id, rank, vec_id, score``."""
+    return hash_forest.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
