@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 #: Splits a text into the pieces that are encoded on their own.
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Pieces and pairs that a Python worker keeps; the memory stays under about 200 MB.
-KEPT_PIECES = 400_000
-KEPT_PAIRS = 400_000
+#: Pieces and pairs that a Python worker keeps; the memory stays under about 100 MB.
+KEPT_PIECES = 250_000
+KEPT_PAIRS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,7 +46,7 @@ class PrefixEncoder(dict):
         self.merges = {parts: rank for rank, parts in self.parts.items() if parts}
         #: Tokens that merging can make; the others only stand for a whole piece.
         self.made = {token: rank for token, rank in ranks.items() if len(token) == 1 or self.parts[rank]}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both tokens in one number
 
     def _merged_from(self, token: bytes, rank: int) -> tuple[int, int] | None:
         """The last merge on the way from single bytes to a token; null for bytes and tokens never reached."""
@@ -91,12 +91,12 @@ class PrefixEncoder(dict):
                 if token is None:
                     continue
                 if start:
-                    pair = (last[start - 1], token)
+                    pair = last[start - 1] << 32 | token
                     fits = pairs.get(pair)
                     if fits is None:
                         if len(pairs) >= KEPT_PAIRS:
                             pairs.clear()
-                        fits = pairs[pair] = self.may_follow(*pair)
+                        fits = pairs[pair] = self.may_follow(last[start - 1], token)
                     if not fits:
                         continue
                 last.append(token)
@@ -125,16 +125,23 @@ class PrefixEncoder(dict):
         """Ids of a text, as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.__getitem__, SPLIT.findall(text or "")))
 
-    def decode(self, ids: bytes | None) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-
 
 @lru_cache(maxsize=2)
 def prefix_encoder(path: str) -> PrefixEncoder:
     return PrefixEncoder(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def decode_ids(ids: bytes | None, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode(text: Column, ranks_file: str) -> Column:
     """Token ids of a text, packed as little-endian unsigned 32-bit integers; none for null and empty texts."""
 
@@ -152,8 +159,8 @@ def decode(ids: Column, ranks_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = prefix_encoder(ranks_file)
+        tokens = token_bytes(ranks_file)
         for packed in batches:
-            yield pd.Series([encoder.decode(p) for p in packed], dtype=object)
+            yield pd.Series([decode_ids(p, tokens) for p in packed], dtype=object)
 
     return of(ids)
