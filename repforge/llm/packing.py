@@ -148,7 +148,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, groups: int
 
 
 def _places(spark, plan: list[Run]) -> DataFrame:
-    """Where the pieces of each length go: ``length, first, last`` (their numbers), ``sequence, offset`` (of the first).
+    """Where the pieces of each length go: the first and last of their numbers, and the first one's sequence and offset.
 
     The table has a few rows for each possible length, however many pieces there are.
     """
@@ -161,7 +161,7 @@ def _places(spark, plan: list[Run]) -> DataFrame:
             numbered[length] += times
             offset += length
         sequence += times
-    return spark.createDataFrame(rows, "length long, first long, last long, sequence long, offset long")
+    return spark.createDataFrame(rows, "_length long, _first long, _last long, _sequence long, _offset long")
 
 
 def pack(pieces: DataFrame, order_by: tuple[str, ...] = ("doc_id", "piece"), capacity: int = CAPACITY) -> DataFrame:
@@ -169,7 +169,8 @@ def pack(pieces: DataFrame, order_by: tuple[str, ...] = ("doc_id", "piece"), cap
 
     Each length must lie between 1 and ``capacity``; other rows raise an
     error.  Pieces of a sequence follow one another without gaps from offset
-    0.  Nothing is dropped; repeated rows get places of their own.
+    0.  Nothing is dropped; repeated rows get places of their own.  Columns that
+    are already called ``sequence_id`` or ``offset`` are replaced.
     """
     pieces = stage(pieces.withColumn("_part", F.pmod(F.xxhash64(*order_by), F.lit(NUMBERING_PARTS))), "pieces")
     parts = pieces.groupBy("length", "_part").agg(F.count("*").alias("n"))
@@ -180,11 +181,11 @@ def pack(pieces: DataFrame, order_by: tuple[str, ...] = ("doc_id", "piece"), cap
     in_part = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*order_by)) - 1
     numbered = pieces.withColumn("_row", in_part).join(parts.select("length", "_part", before.alias("_before")), ["length", "_part"])
     number = F.col("_before") + F.col("_row")
-    places = F.broadcast(_places(pieces.sparkSession, plan_sequences(counts, capacity)).withColumnRenamed("length", "_length"))
-    here = (F.col("length") == F.col("_length")) & number.between(F.col("first"), F.col("last"))
+    places = F.broadcast(_places(pieces.sparkSession, plan_sequences(counts, capacity)))
+    here = (F.col("length") == F.col("_length")) & number.between(F.col("_first"), F.col("_last"))
     return numbered.join(places, here).select(
-        *[c for c in pieces.columns if c != "_part"],
-        (F.col("sequence") + number - F.col("first")).alias("sequence_id"), "offset")
+        *[F.col(f"`{c}`") for c in pieces.columns if c not in ("_part", "sequence_id", "offset")],
+        (F.col("_sequence") + number - F.col("_first")).alias("sequence_id"), F.col("_offset").alias("offset"))
 
 
 def cut(ids: Column, capacity: int = CAPACITY) -> Column:

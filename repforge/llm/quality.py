@@ -87,15 +87,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     class among all labels.  Without texts of both classes the curve stays
     flat at the share of good labels (one half if there are none).
     """
-    labels = labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("good")).where(
-        "_id is not null and good in (0, 1)")
-    totals = dict(labels.groupBy("good").count().collect())
-    share_taken = F.when(F.col("good") == 1, SAMPLE_ROWS / totals.get(1, 1)).otherwise(SAMPLE_ROWS / totals.get(0, 1))
-    sample = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share_taken * (1 << 20))
+    labels = labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("_good")).where(
+        "_id is not null and _good in (0, 1)")
+    totals = dict(labels.groupBy("_good").count().collect())
+    taken = F.when(F.col("_good") == 1, SAMPLE_ROWS / totals.get(1, 1)).otherwise(SAMPLE_ROWS / totals.get(0, 1))
+    sample = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < taken * (1 << 20))
     text = F.col(f"`{text_col}`")
     rows = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).where(F.length(text) <= SAMPLE_CHARS).select(
-        F.xxhash64(text).alias("order"), text.alias("text"), "good").collect()
-    texts = {label: list(dict.fromkeys(r["text"] for r in sorted(rows) if r["good"] == label)) for label in (0, 1)}
+        F.xxhash64(text), text, "_good").collect()
+    texts = {label: list(dict.fromkeys(text for _, text, good in sorted(map(tuple, rows)) if good == label)) for label in (0, 1)}
     bad, good = ("\n".join(texts[label][::2]).encode("utf-8", "replace")[-DICTIONARY_BYTES:] for label in (0, 1))
     model = QualityModel(good or b"\n" * 8, bad or b"\n" * 8)
     held = [(model.margin(t), label, totals[label] / len(texts[label][1::2])) for label in (0, 1) for t in texts[label][1::2]]

@@ -71,12 +71,13 @@ def place_records(records: DataFrame, slot_table: DataFrame, key_col: str, slots
     Positions are counted within each slot, after the slots before it in the
     same shard, so a shard is never numbered in one task.  The rows are
     shuffled once, all columns with them, and can be written by shard as they are.
+    Columns that are already called ``shard`` or ``position`` are replaced.
     """
     before = F.sum("n_rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("n_rows")
     starts = F.broadcast(slot_table.select(F.col("virtual_slot").alias("_slot"), "shard", before.alias("_before")))
     key = F.col(f"`{key_col}`")
     in_slot = F.row_number().over(Window.partitionBy("_of").orderBy(key)) - 1
-    numbered = records.withColumn("_of", slot_of(key, slots)).withColumn("_row", in_slot)
+    numbered = records.drop("shard", "position").withColumn("_of", slot_of(key, slots)).withColumn("_row", in_slot)
     placed = numbered.join(starts, F.col("_of") == F.col("_slot"))
     return placed.withColumn("position", F.col("_before") + F.col("_row")).drop("_of", "_row", "_slot", "_before")
 
