@@ -63,34 +63,33 @@ def spread_month_to_days(
 
 
 def spread_back_join(
-    daily: DataFrame,
-    source: DataFrame,
+    df: DataFrame,
     month: str,
     dimensions: Sequence[str],
+    measures: Sequence[str] | None = None,
     source_columns: Sequence[str] | None = None,
     day_column: str = "days",
 ) -> DataFrame:
-    """Join daily spread rows back to every source row of the same dimensions and month.
+    """Daily spread of monthly rows, each joined back to every row of the same dimensions and month.
 
-    Dimensions match null-safely.  Repeated source rows match each time, so k
-    source rows for one dimension value and month give k squared rows per
-    day when their figures differ.  The source is joined at month grain, before
-    the daily explode is expanded, by carrying the month on both sides.
+    Dimensions match null-safely.  Repeated rows match each time, so k rows for
+    one dimension value and month give k squared rows per day when their
+    figures differ.  The join runs on monthly rows and only its result is
+    spread over the days.
     """
     dims = list(dimensions)
-    cols = list(source_columns) if source_columns is not None else [c for c in source.columns if c not in dims]
-    # Every source column gets a fresh name so that a source shared with the
-    # daily side (a self-join) never makes a column ambiguous.
-    src = source.select(
-        F.trunc(F.to_date(_q(month)), "month").alias("_src_month"),
-        *[_q(d).alias(f"_src_d_{i}") for i, d in enumerate(dims)],
-        *[_q(c).alias(f"_src_c_{i}") for i, c in enumerate(cols)],
-    )
-    left = daily.withColumn("_month", F.trunc(F.col(day_column), "month"))
-    cond = [F.col("_month") == F.col("_src_month")]
-    cond += [_q(d).eqNullSafe(F.col(f"_src_d_{i}")) for i, d in enumerate(dims)]
-    joined = left.join(src, cond, "inner")
-    return joined.select(*[_q(c) for c in daily.columns], *[F.col(f"_src_c_{i}").alias(c) for i, c in enumerate(cols)])
+    meas = list(measures) if measures is not None else numeric_columns(df, exclude=dims + [month])
+    cols = list(source_columns) if source_columns is not None else [c for c in df.columns if c not in dims]
+    first = F.trunc(F.to_date(_q(month)), "month")
+    monthly = df.select(first.alias("_month"), *[_q(c) for c in dims + meas]).distinct()
+    # Fresh names keep the two sides of the self-join apart.
+    source = df.select(first.alias("_s_month"), *[_q(d).alias(f"_s_d_{i}") for i, d in enumerate(dims)],
+                       *[_q(c).alias(f"_s_c_{i}") for i, c in enumerate(cols)])
+    same = [F.col("_month") == F.col("_s_month"), *[_q(d).eqNullSafe(F.col(f"_s_d_{i}")) for i, d in enumerate(dims)]]
+    back = [f"_s_c_{i}" for i in range(len(cols))]
+    daily = spread_month_to_days(monthly.join(source, same), "_month", [*dims, *back], meas, dedupe=False, day_column=day_column)
+    shown = [c for c in daily.columns if c not in back]
+    return daily.select(*[_q(c) for c in shown], *[_q(b).alias(c) for b, c in zip(back, cols)])
 
 
 def reporting_calendar(

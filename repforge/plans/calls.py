@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from repforge.functions.text import normalize_phone
 from repforge.plans.common import is_answered, read_table
 
-# Relative standard error of the distinct-caller sketch (HyperLogLog++).
-CALLER_SKETCH_RSD = 0.01
+# Base-2 logarithm of the cells in a distinct-caller sketch: a standard error of 0.8%, exact for small groups.
+CALLER_SKETCH_LG = 14
 
 
 def call_answer_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ FROM calls GROUP BY ALL
 """
 
 
-def unique_callers_approx(spark: SparkSession, data_dir: str, rsd: float = CALLER_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct caller phone keys per project and month (HyperLogLog++ sketch).
+def unique_callers_approx(spark: SparkSession, data_dir: str, lg_cells: int = CALLER_SKETCH_LG) -> DataFrame:
+    """Estimated distinct caller phone keys per project and month (HyperLogLog sketch).
 
     The sketch merges map-side, so the estimate costs one small shuffle of
     sketches instead of a shuffle of every distinct phone.
@@ -44,4 +44,4 @@ def unique_callers_approx(spark: SparkSession, data_dir: str, rsd: float = CALLE
     key = normalize_phone("caller", 10)
     keyed = calls.select("project_id", F.trunc(F.to_date("started_at"), "month").alias("month"), key.alias("k"))
     keyed = keyed.where(F.col("k").isNotNull() & (F.col("k") != ""))
-    return keyed.groupBy("project_id", "month").agg(F.approx_count_distinct("k", rsd).alias("callers_approx"))
+    return keyed.groupBy("project_id", "month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("k", lg_cells)).alias("callers_approx"))

@@ -8,7 +8,6 @@ a downstream reader sees after the load.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 import re
 from collections.abc import Sequence
 
@@ -17,22 +16,20 @@ from pyspark.sql import functions as F
 
 from repforge.operators.latest import latest_per_key, upsert_latest
 from repforge.plans.common import AD_COUNT_COLUMNS, ad_rows, read_table, type_ad_rows
-from repforge.session import materialize, new_location, path_exists, remove_own_path
+from repforge.session import new_location, path_exists, restore_unfinished_swap
 from repforge.sinks.tables import (
     DEFAULT_MAX_SIZE_MB,
     chunk_plan,
     ensure_not_empty,
+    load_and_report,
     load_chunked,
     load_partitioned,
     load_table,
     load_report,
-    read_back,
     read_loaded,
     write_with_policy,
 )
 
-log = logging.getLogger(__name__)
-
 # Valid report days of the validation rule.
 VALID_FROM = _dt.date(2023, 1, 1)
 VALID_TO = _dt.date(2025, 1, 1)
@@ -48,16 +45,12 @@ def ad_export_warehouse_load(
     """Type the landed ad rows and load them into a table partitioned by report day.
 
     Repeated rows stay; NULL dates get their own partition; empty input
-    fails before anything is written.  Returns the table after the load and
-    logs the rows of every written piece.
+    fails before anything is written.  Returns the table after the load; the
+    rows of every piece that this load wrote are reported beside it.
     """
     target = target or new_location(spark, "ad_stats_typed")
     typed = ad_rows(spark, data_dir)
-    load_table(typed, target, mode=mode, partition_by=["report_date"])
-    loaded, report = read_back(spark, target, typed)
-    for r in report.collect():
-        log.info("piece %s: %d rows", r["piece"], r["n_rows"])
-    return loaded
+    return load_and_report(typed, target, mode=mode, partition_by=["report_date"])[0]
 
 
 def ad_load_chunk_plan(
@@ -161,22 +154,19 @@ def merge_latest_ad_rows(spark: SparkSession, updates: DataFrame, target: str) -
 
     Per merge key the row with the greatest ``(loaded_at, file_id, line_no)``
     wins, so merging the same rows again changes nothing and any split or
-    order of the updates gives the same table.  The merged result is
-    materialised before the target is replaced, since it reads the target.
+    order of the updates gives the same table.  The merged table is written
+    beside the old one and swapped in, so a merge that stops loses nothing.
     """
     cols = [*LATEST_KEY, *[c for c in updates.columns if c not in LATEST_KEY]]
     upd = updates.select(*cols)
+    restore_unfinished_swap(spark, target)
     if not path_exists(spark, target):
         # First load: nothing to merge with, so no staging copy is needed.
         merged = latest_per_key(upd, LATEST_KEY, [F.col(o) for o in LATEST_ORDER])
         merged.write.mode("errorifexists").parquet(target)
         return spark.read.schema(upd.schema).parquet(target).select(*cols)
     current = spark.read.schema(upd.schema).parquet(target).select(*cols)
-    merged = upsert_latest(current, upd, LATEST_KEY, LATEST_ORDER)
-    staged, staging = materialize(merged, "ad_latest_stage")
-    staged.write.mode("overwrite").parquet(target)
-    if staging:
-        remove_own_path(spark, staging)
+    load_table(upsert_latest(current, upd, LATEST_KEY, LATEST_ORDER), target, mode="truncate", check_empty=False)
     return spark.read.schema(upd.schema).parquet(target).select(*cols)
 
 
@@ -228,9 +218,4 @@ def daily_run_entry(
     rows = ad_rows(spark, data_dir).where(
         (F.col("project_id") == F.lit(int(project))) & F.col("report_date").between(start, as_of)
     )
-    plan = load_chunked(rows, target, mode=mode, max_size=max_size)
-    log.info("daily run: plan %s", plan)
-    loaded, report = read_back(spark, target, rows)
-    for r in report.collect():
-        log.info("piece %s: %d rows", r["piece"], r["n_rows"])
-    return loaded
+    return load_chunked(rows, target, mode=mode, max_size=max_size)[0]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repforge.operators.calendar import spread_back_join, spread_month_to_days, tag_project
 from repforge.plans.common import read_table
+from repforge.session import new_location
 from repforge.sinks.tables import load_table
 
 # Dimensions and measures of a monthly budget plan.
@@ -35,12 +36,11 @@ FROM d, LATERAL (SELECT unnest(generate_series(d.m, last_day(d.m), INTERVAL 1 DA
 def monthly_plan_daily_spread(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Spread monthly plans to days and load them into a table partitioned by day.
 
-    With ``target`` the daily rows are written there (truncate) partitioned
-    by ``days`` and the loaded table is returned; otherwise the lazy spread.
+    The daily rows replace the table at ``target`` (by default a new one) and
+    the loaded table is returned.
     """
     daily = plan_daily_spread(spark, data_dir)
-    if target is None:
-        return daily
+    target = target or new_location(spark, "plan_days")
     load_table(daily, target, mode="truncate", partition_by=["days"])
     return spark.read.schema(daily.schema).parquet(target).select(*daily.columns)
 
@@ -48,8 +48,7 @@ def monthly_plan_daily_spread(spark: SparkSession, data_dir: str, target: str |
 def plan_spread_back_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily plan rows joined back to every plan row of the same dimensions and month."""
     plans = read_table(spark, data_dir, "monthly_plans")
-    daily = spread_month_to_days(plans, "plan_month", PLAN_DIMENSIONS, PLAN_MEASURES, dedupe=True)
-    return spread_back_join(daily, plans, "plan_month", PLAN_DIMENSIONS, PLAN_SOURCE_COLUMNS)
+    return spread_back_join(plans, "plan_month", PLAN_DIMENSIONS, PLAN_MEASURES, PLAN_SOURCE_COLUMNS)
 
 
 PLAN_SPREAD_BACK_JOIN_SQL = f"""

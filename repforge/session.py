@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """A folder every executor can reach: the session's checkpoint dir or warehouse dir.
+    """A folder that the driver and every executor reach: the session's ``spark.checkpoint.dir``.
 
-    The cluster names its shared folder in ``spark.checkpoint.dir``; when that
-    is unset the SQL warehouse folder is used.  Nothing is changed in the
-    session.
+    Where none is set, a session on one machine gets a temporary folder, which
+    becomes its checkpoint folder; on a cluster that raises an error, since
+    executors there don't see each other's disks.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="repforge-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir")
     return d.rstrip("/")
 
 
@@ -40,36 +44,52 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files directly or recursively under ``path`` (names not starting with ``_`` or ``.``)."""
+def partition_layout(spark: SparkSession, path: str) -> list[str]:
+    """Partition columns of the table at ``path``, read from its folder names; none for a plain table."""
     fs, p = _fs_path(spark, path)
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
-            out.append(st.getPath().toString())
-    return out
-
-
-def materialize(df, name: str = "stage"):
-    """Cut a DataFrame's lineage so its inputs may be overwritten afterwards.
-
-    Uses a reliable ``checkpoint()`` when the session has a checkpoint folder;
-    otherwise writes a Parquet copy under the shared folder and reads it back.
-    Returns ``(frame, staging_path_or_None)``; the caller may remove a staging
-    path once the frame is no longer needed.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True), None
-    path = new_location(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+    columns: list[str] = []
+    while True:
+        folders = [st.getPath() for st in fs.listStatus(p) if st.isDirectory() and "=" in st.getPath().getName()]
+        if not folders:
+            return columns
+        p = folders[0]
+        columns.append(p.getName().split("=", 1)[0])
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds anything but markers."""
     fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
+    return bool(fs.exists(p)) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
+_ASIDE = "__replaced_"
+
+
+def restore_unfinished_swap(spark: SparkSession, target: str) -> None:
+    """Put the old table back if a swap stopped between its two renames."""
+    fs, p = _fs_path(spark, target.rstrip("/"))
+    if fs.exists(p) or not fs.exists(p.getParent()):
+        return
+    aside = sorted(st.getPath().toString() for st in fs.listStatus(p.getParent()) if st.getPath().getName().startswith(p.getName() + _ASIDE))
+    if aside:
+        fs.rename(_fs_path(spark, aside[-1])[1], p)
+
+
+def swap_in(spark: SparkSession, new: str, target: str) -> None:
+    """Make the finished table at ``new`` the one at ``target``.
+
+    The old table is renamed to ``<target>__replaced_<time>`` and stays there
+    until its owner removes it; a stop at any moment leaves one whole table.
+    """
+    fs, p = _fs_path(spark, target.rstrip("/"))
+    if fs.exists(p) and not fs.rename(p, _fs_path(spark, f"{target.rstrip('/')}{_ASIDE}{time.time_ns()}")[1]):
+        raise OSError(f"can't move {target} aside")
+    if not fs.rename(_fs_path(spark, new)[1], p):
+        raise OSError(f"can't move {new} to {target}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back: later steps see fixed rows of known size."""
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,13 +11,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from repforge.sources.lines import SEPARATORS, TEXT_MIME_TYPES, is_regex_match
+from repforge.functions.numbers import DECIMAL_PATTERN
+from repforge.operators.schema import cast_columns, unique_names
+from repforge.session import materialize
+from repforge.sources.lines import TEXT_MIME_TYPES, detect_separator, is_regex_match, split_fields, widen_fields
 
 log = logging.getLogger(__name__)
 
+
+
+def _q(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 RULES = ("newest", "oldest", "first")
 
 
@@ -84,19 +93,47 @@ def choose_file(
     return row
 
 
-def _sniff_separator(sample: list[str]) -> str | None:
-    first = sample[0] if sample else ""
-    counts = [first.count(s) for s in SEPARATORS]
-    best = max(counts) if counts else 0
-    return SEPARATORS[counts.index(best)] if best > 0 else None
+def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines of text files: ``_file, _start`` (of the split), ``_at`` (order within it), ``_line``, and path partitions."""
+    raw = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    return raw.select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"), F.regexp_replace("value", "\r\\z", "").alias("_line"),
+        *[c for c in raw.columns if c != "value"])
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """``_file, _first_at, _first, _second``: where each file begins, its first line and the next one that isn't empty."""
+    head = lines.where("_start = 0 and _line <> ''").select("_file", "_at", "_line")
+    first = head.groupBy("_file").agg(F.min("_at").alias("_first_at"), F.min_by("_line", "_at").alias("_first"))
+    second = head.join(first.select("_file", "_first_at"), "_file").where("_at > _first_at").groupBy("_file").agg(
+        F.min_by("_line", "_at").alias("_second"))
+    return first.join(second, "_file", "left").withColumn("_first", F.regexp_replace("_first", "^\ufeff", ""))
 
 
-def _looks_numeric(v: str) -> bool:
-    try:
-        float(v.replace(",", ".").replace(" ", "").replace(" ", ""))
-        return True
-    except ValueError:
-        return False
+#: A separator outside of quotes, for lines whose quotes are balanced.
+_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+
+
+def _quoted_fields(line: Column, sep: Column) -> Column:
+    """Fields of a line; a separator inside a quoted field doesn't split, and the quotes go."""
+    balanced = F.regexp_count(line, F.lit('"')) % 2 == 0
+    split = F.split(line, F.concat(F.lit("\\Q"), sep, F.lit("\\E"), F.when(balanced & line.contains('"'), _OUTSIDE_QUOTES).otherwise("")), -1)
+    bare = lambda f: F.when(f.rlike('(?s)^".*"\\z'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(sep.isNull(), F.array(line)).otherwise(F.transform(split, bare))
+
+
+def _typed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Columns of whole numbers, decimal numbers or ISO dates in their type; empty cells of these become null."""
+    if not columns:
+        return df
+    kinds = {"bigint": r"^[+-]?[0-9]{1,18}\z", "double": DECIMAL_PATTERN, "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+    cell = {c: F.nullif(_q(c), F.lit("")) for c in columns}
+    fits = lambda c, kind: cell[c].rlike(kinds[kind]) & cell[c].try_cast(kind).isNotNull()
+    n = df.agg(*[F.count(cell[c]).alias(f"{i}") for i, c in enumerate(columns)],
+               *[F.count_if(fits(c, k)).alias(f"{i}{k}") for i, c in enumerate(columns) for k in kinds]).first()
+    found = {c: next((k for k in kinds if n[f"{i}"] and n[f"{i}{k}"] == n[f"{i}"]), None) for i, c in enumerate(columns)}
+    return df.withColumns({c: cell[c].try_cast(kind) for c, kind in found.items() if kind})
 
 
 def read_delimited(
@@ -105,29 +142,74 @@ def read_delimited(
     sep: str | None = None,
     header: bool | None = None,
     infer_types: bool = True,
-    sample_lines: int = 1000,
 ) -> DataFrame:
-    """Read UTF-8 delimited text with separator, header and column types detected.
-
-    Separator and header are detected from the first lines of the input (a
-    bounded sample read with ``spark.read.text``): the separator is the most
-    frequent of tab, ``;``, ``,`` and ``|`` in the first line; the first line is
-    a header when none of its fields is numeric while some field of the second
-    line is.  Types are inferred by Spark's CSV reader.  Either can be given
-    explicitly instead.
+    """Read UTF-8 delimited text files, each by its own layout, into one table.
+
+    A file's separator is the most frequent of tab, ``;``, ``,`` and ``|`` in
+    its first line; that line is a header when none of its fields is a number
+    while some field of the next line is, or when it alone is given.  Both can
+    be fixed instead.  Columns are the names in the headers, and ``V<n>`` for
+    fields without a name, so a row longer than its header loses nothing; they
+    are ordered by their leftmost place, then by name.  Rows lacking a column
+    have null there.  Types are detected over all rows.  Columns in folder
+    names (``name=value``) come first.
+    """
+    lines = _text_lines(spark, paths)
+    partitions = [c for c in lines.columns if not c.startswith("_")]
+    files = _first_lines(lines)
+    sep_col = F.lit(sep) if sep is not None else detect_separator("_first", F.lit(""))
+    files = files.withColumn("_sep", sep_col)
+    number = lambda f: F.regexp_replace(f, r"[\s\u00a0]", "").rlike(r"^[+-]?[0-9]+([.,][0-9]+)?\z")
+    some_number = lambda line: F.coalesce(F.exists(_quoted_fields(F.col(line), F.col("_sep")), number), F.lit(False))
+    has_header = F.lit(header) if header is not None else ~some_number("_first") & (some_number("_second") | F.col("_second").isNull())
+    names = F.transform(_quoted_fields(F.col("_first"), F.col("_sep")), F.trim)
+    named = lambda n, i: F.when((n == "") | (F.array_position("_raw", n) != i + 1), F.concat(n, F.lit("V"), i + 1)).otherwise(n)
+    files = files.withColumn("_raw", F.when(has_header, names).otherwise(F.array().cast("array<string>"))).select(
+        "_file", "_first_at", "_sep", F.transform("_raw", named).alias("_names"))
+    files = materialize(files, "file_layouts")
+
+    data = lines.where("_line <> ''").join(files, "_file").where((F.size("_names") == 0) | (F.col("_at") != F.col("_first_at")))
+    line = F.when(F.col("_at") == F.col("_first_at"), F.regexp_replace("_line", "^\ufeff", "")).otherwise(F.col("_line"))
+    data = data.withColumn("_fields", _quoted_fields(line, F.col("_sep")))
+    more = F.greatest(F.size("_fields") - F.size("_names"), F.lit(0))
+    unnamed = F.transform(F.slice(F.sequence(F.size("_names") + 1, F.size("_names") + more + 1), F.lit(1), more),
+                          lambda i: F.concat(F.lit("V"), i))
+    data = data.withColumn("_all", F.concat("_names", unnamed))
+    places = data.select("_all").distinct().select(F.posexplode("_all").alias("pos", "name")).groupBy("name").agg(F.min("pos").alias("pos"))
+    columns = [r["name"] for r in places.orderBy("pos", F.length("name"), "name").collect()]
+    unique = unique_names([*partitions, *columns])[len(partitions):]
+    cell = lambda name: F.get("_fields", F.nullif(F.array_position("_all", F.lit(name)), F.lit(0)).cast("int") - 1)
+    table = data.select(*[_q(c) for c in partitions], *[cell(c).alias(u) for c, u in zip(columns, unique)])
+    return _typed(table, unique) if infer_types else table
+
+
+#: What the letters of a column-type string stand for; ``-`` and ``_`` leave a column out.
+COLUMN_TYPES = {"c": "text", "d": "double", "n": "num", "i": "int", "l": "logic", "D": "date"}
+
+
+def apply_column_types(df: DataFrame, types: str) -> DataFrame:
+    """Cast or leave out columns by a string with one letter for each; ``?`` detects the type."""
+    if len(types) != len(df.columns) or set(types) - {*COLUMN_TYPES, *"-_?"}:
+        raise ValueError(f"column types {types!r} don't fit {len(df.columns)} columns")
+    pairs = [(c, t) for c, t in zip(df.columns, types) if t not in "-_"]
+    groups = {group: [c for c, t in pairs if t == letter] for letter, group in COLUMN_TYPES.items()}
+    return _typed(cast_columns(df.select(*[_q(c) for c, _ in pairs]), groups), [c for c, t in pairs if t == "?"])
+
+
+def read_raw(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
+    """Read one export file from disk as headerless, unquoted text columns ``V1..Vn``.
+
+    The rules are those of ``repforge.sources.lines``; short rows have nulls at
+    the end and empty lines are skipped.  ``types`` may give one letter for
+    each column (see ``apply_column_types``).  Give it the ``path`` of the row
+    that ``choose_file`` returns.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if sep is None or header is None:
-        sample = [r[0] for r in spark.read.text(paths).limit(sample_lines).collect()]
-        sample = [s.lstrip("﻿").rstrip("\r") for s in sample]
-        sample = [s for s in sample if s != ""]
-        if sep is None:
-            sep = _sniff_separator(sample) or "\n"
-        if header is None:
-            f1 = sample[0].split(sep) if sample else []
-            f2 = sample[1].split(sep) if len(sample) > 1 else []
-            header = bool(f1) and not any(_looks_numeric(v) for v in f1) and any(_looks_numeric(v) for v in f2)
-    reader = (spark.read.option("sep", sep).option("header", str(header).lower())
-              .option("inferSchema", str(infer_types).lower()).option("encoding", "UTF-8")
-              .option("mode", "PERMISSIVE"))
-    return reader.csv(paths)
+    lines = _text_lines(spark, path)
+    first = _first_lines(lines).first()
+    if first is None:
+        return spark.createDataFrame([], "V1 string")
+    sep = F.lit(";") if path.lower().endswith(".csv") else detect_separator(F.lit(first["_first"]), F.lit(""))
+    line = F.when(F.col("_at") == first["_first_at"], F.regexp_replace("_line", "^\ufeff", "")).otherwise(F.col("_line"))
+    fields = lines.where("_line <> ''").select(split_fields(line, sep).alias("fields"))
+    table = widen_fields(fields)
+    return apply_column_types(table, types) if types else table

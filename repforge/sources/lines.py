@@ -34,7 +34,7 @@ def clean_line(line, line_no) -> Column:
     """Drop a leading U+FEFF on line 1 and one trailing carriage return."""
     s = _col(line)
     s = F.when(_col(line_no) == 1, F.regexp_replace(s, "^﻿", "")).otherwise(s)
-    return F.regexp_replace(s, "\r$", "")
+    return F.regexp_replace(s, "\r\\z", "")
 
 
 def _occurrences(s: Column, sep: str) -> Column:
@@ -99,4 +99,4 @@ def widen_fields(df: DataFrame, fields: str = "fields", keep=(), width: int | No
 def is_regex_match(name_col, pattern: str) -> Column:
     """Case-insensitive regex search anywhere in a name (globs are read as regexes)."""
     re.compile(pattern)
-    return _col(name_col).rlike("(?i)" + pattern)
+    return _col(name_col).rlike("(?iu)" + pattern)

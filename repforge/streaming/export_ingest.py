@@ -44,26 +44,30 @@ def start_export_ingest(
     spark: SparkSession,
     arrivals_dir: str,
     arrivals_schema: T.StructType,
-    lines: DataFrame,
+    lines_path: str,
     checkpoint_dir: str,
     output_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting file arrivals landing as Parquet in ``arrivals_dir``.
 
-    ``lines`` is the table of file lines, read fresh by every micro-batch.
+    ``lines_path`` is the Parquet table of file lines; every micro-batch opens
+    it anew, so lines that land after the stream has started count.
     Parsed lines go to ``<output_dir>/lines``, skipped files to
     ``<output_dir>/skipped``.
     """
     arrivals = spark.readStream.schema(arrivals_schema).parquet(arrivals_dir).dropDuplicates(["file_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        lines = spark.read.parquet(lines_path)
         parsed = batch.where(is_parsable())
         skipped = batch.where(~is_parsable() | F.col("mime_type").isNull())
         parse_lead_lines(parsed, lines).write.mode("overwrite").parquet(f"{output_dir}/lines/batch_id={batch_id}")
         skipped.select("file_id", "name", "kind", "mime_type").write.mode("overwrite").parquet(
             f"{output_dir}/skipped/batch_id={batch_id}"
         )
+        batch.unpersist()
 
     w = arrivals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

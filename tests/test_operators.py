@@ -52,7 +52,8 @@ def test_spread_month_to_days(spend):
     per = {(r.source, r.cost_day, r.clicks_day) for r in got}
     assert per == {("a", 10.0, 2.0), ("b", 1.0, None), (None, 2.0, 0.0)}
     assert spread_month_to_days(spend, "month", ["source"], ["cost", "clicks"], dedupe=False).count() == 116
-    back = spread_back_join(daily, spend, "month", ["source"], ["cost", "note"])
+    back = spread_back_join(spend, "month", ["source"], ["cost", "clicks"], ["cost", "note"])
+    assert back.columns == [*daily.columns, "cost", "note"]
     assert back.count() == 116
 
 
@@ -149,8 +150,9 @@ def test_categories(spark):
     assert codes == [1, 2, None]
     lv = [(r.code, r.level) for r in category_levels(v, "v").orderBy("code").collect()]
     assert lv == [(1, "a"), (2, "b"), (3, None)]
-    with pytest.raises(ValueError):
-        category_levels(spark.range(20).select(F.col("id").cast("string").alias("x")), "x", max_levels=10)
+    many = spark.range(150_000).select(F.col("id").cast("string").alias("x"))
+    got = encode_categories(many, "x").orderBy("x").select("x", "x_code").collect()
+    assert [r["x_code"] for r in got] == list(range(1, 150_001))
 
 
 def test_unique_names_and_headers(spark):

@@ -67,8 +67,13 @@ def test_chunk_plan_rule(spark):
 def test_chunked_load_and_report(spark, scratch):
     df = spark.range(1000).select(F.col("id"), F.repeat(F.lit("y"), 20000).alias("s"))
     t = f"{scratch}/c"
-    plan = load_chunked(df, t)
+    plan = chunk_plan(df).first()
+    table, report = load_chunked(df, t)
+    assert table.count() == 1000
     rep = load_report(spark, t).collect()
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, rep))
+    _, later = load_chunked(df.limit(10), t, mode="append")  # earlier pieces aren't reported again
+    assert [r.n_rows for r in later.collect()] == [10]
     assert sum(r.n_rows for r in rep) == 1000
     assert abs(sum(r.share for r in rep) - 1) < 1e-9
     assert all(0 < r.n_rows <= plan["rows_per_piece"] for r in rep)

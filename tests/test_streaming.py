@@ -34,11 +34,14 @@ def test_export_ingest_counts_each_file_once(spark, sf001, scratch):
     landing, ckpt, out = f"{scratch}/arrivals", f"{scratch}/ckpt", f"{scratch}/out"
     half = files.where(F.col("file_id") % 2 == 0)
     rest = files.where(F.col("file_id") % 2 == 1)
+    lines_path = f"{scratch}/lines"
+    _land(lines.where("file_id % 2 = 0"), lines_path)
     _land(half, landing)
-    export_ingest.start_export_ingest(spark, landing, files.schema, lines, ckpt, out).awaitTermination()
+    export_ingest.start_export_ingest(spark, landing, files.schema, lines_path, ckpt, out).awaitTermination()
+    _land(lines.where("file_id % 2 = 1"), lines_path)  # the lines table grows after the stream has started
     _land(rest, landing)
     _land(half, landing)  # listed again
-    export_ingest.start_export_ingest(spark, landing, files.schema, lines, ckpt, out).awaitTermination()
+    export_ingest.start_export_ingest(spark, landing, files.schema, lines_path, ckpt, out).awaitTermination()
     got = export_ingest.ingested_lines(spark, out)
     exp = export_ingest.parse_lead_lines(files.where(export_ingest.is_parsable()), lines)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, exp.collect()), key=repr)
