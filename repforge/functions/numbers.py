@@ -58,16 +58,18 @@ def parse_int(c) -> Column:
     return parse_plain_int(s)
 
 
-def parse_rounded_int(c) -> Column:
+def parse_rounded_int(c, ascii_only: bool = True) -> Column:
     """Decimal-comma money text as an int rounded half to even.
 
     Removes all whitespace, turns every comma into a dot, removes non-ASCII
     characters, then reads a plain decimal number and rounds it with banker's
     rounding (``bround``).  ``'1,234'`` is therefore 1 and ``'1,234.5'`` NULL.
     Whitespace and non-ASCII characters are disjoint from the comma, so the
-    two removals run as one regex.
+    two removals run as one regex.  With ``ascii_only=False`` only white space
+    goes, no-break spaces included, and text with other non-ASCII characters is NULL.
     """
-    s = F.regexp_replace(_col(c).cast("string"), r"\s+|[^\x00-\x7F]+", "")
+    drop = r"\s+|[^\x00-\x7F]+" if ascii_only else r"(?U)\s+"
+    s = F.regexp_replace(_col(c).cast("string"), drop, "")
     s = F.translate(s, ",", ".")
     d = _plain_number(s).try_cast("double")
     return _to_int32(F.bround(d, 0))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repforge.functions.numbers import parse_int, parse_rounded_int
+from repforge.functions.text import normalize_label, strip_ws
 from repforge.functions.translit import transliterate
 from repforge.plans.common import read_table
 from repforge.session import new_location
-from repforge.sources.files import choose_file, filter_listing
+from repforge.sources.files import apply_column_types, choose_file, filter_listing
 from repforge.sources.lines import (
     clean_line,
     detect_separator,
@@ -137,3 +139,42 @@ def sheet_plan_import(spark: SparkSession, data_dir: str, target: str | None = N
     rows = sheet_plan_rows(spark, data_dir)
     rows.write.mode("append").parquet(target)
     return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+def sheet_typed_read(spark: SparkSession, data_dir: str, types: str = "c-cdi") -> DataFrame:
+    """Budget-sheet rows with their columns typed, or left out, by one letter for each."""
+    return apply_column_types(sheet_plan_rows(spark, data_dir), types, keep=["file_id", "line_no"])
+
+
+def typed_sheet_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget-sheet rows as figures: ``file_id, line_no, project_id, month, source, budget, clicks``."""
+    files = read_table(spark, data_dir, "export_files").select(
+        "file_id", F.nullif(F.regexp_extract("path", r"^/exports/p([0-9]+)/", 1), F.lit("")).cast("bigint").alias("project_id"))
+    month = F.nullif(F.regexp_extract(strip_ws("Mesyats"), r"^[0-9]{4}-[0-9]{2}\z", 0), F.lit(""))
+    return sheet_plan_rows(spark, data_dir).join(files, "file_id", "left").select(
+        "file_id", "line_no", "project_id", F.concat(month, F.lit("-01")).try_cast("date").alias("month"),
+        normalize_label("Istochnik").alias("source"), parse_rounded_int("Byudzhet_rub_").alias("budget"), parse_int("Kliki_plan").alias("clicks"))
+
+
+def sheet_plan_typed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the typed budget-sheet rows to a table and compare them with the monthly plans.
+
+    One row for each project, month and traffic source on either side.  Both
+    sides are stacked and summed together, so nulls match nulls without a join.
+    """
+    target = target or new_location(spark, "sheet_plan_figures")
+    rows = typed_sheet_plans(spark, data_dir)
+    rows.write.parquet(target)
+    sheets = spark.read.schema(rows.schema).parquet(target)
+    plans = read_table(spark, data_dir, "monthly_plans").dropDuplicates(["plan_id"])
+    none = F.lit(None)
+    both = sheets.select("project_id", "month", "source", F.lit(1).alias("s"), F.col("budget").cast("bigint").alias("sb"),
+                         F.col("clicks").cast("bigint").alias("sc"), none.cast("int").alias("p"), none.cast("double").alias("pb"),
+                         none.cast("bigint").alias("pc")).unionByName(plans.select(
+        "project_id", F.trunc("plan_month", "month").alias("month"), normalize_label("utm_source").alias("source"),
+        none.cast("int").alias("s"), none.cast("bigint").alias("sb"), none.cast("bigint").alias("sc"),
+        F.lit(1).alias("p"), F.col("budget").alias("pb"), F.col("plan_clicks").cast("bigint").alias("pc")))
+    return both.groupBy("project_id", "month", "source").agg(
+        F.count("s").alias("sheet_rows"), F.sum("sb").alias("sheet_budget"), F.sum("sc").alias("sheet_clicks"),
+        F.count("p").alias("plan_rows"), F.sum("pb").alias("plan_budget"), F.sum("pc").alias("plan_clicks"),
+    ).withColumn("budget_diff", F.col("sheet_budget") - F.col("plan_budget"))

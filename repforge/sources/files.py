@@ -93,6 +93,10 @@ def choose_file(
     return row
 
 
+#: A whole number or decimal fraction between any two separators.
+NUMBER_FIELD = r'(^|[\t;,|])[\s\u00a0"]*[+-]?[0-9]+([.,][0-9]+)?[\s\u00a0"]*([\t;,|]|\z)'
+
+
 def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of text files: ``_file, _start`` (of the split), ``_at`` (order within it), ``_line``, and path partitions."""
     raw = spark.read.text([paths] if isinstance(paths, str) else list(paths))
@@ -103,12 +107,12 @@ def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """``_file, _first_at, _first, _second``: where each file begins, its first line and the next one that isn't empty."""
+    """``_file, _first_at, _first, _numbers``: each file's first line and whether later lines near it hold number fields."""
     head = lines.where("_start = 0 and _line <> ''").select("_file", "_at", "_line")
     first = head.groupBy("_file").agg(F.min("_at").alias("_first_at"), F.min_by("_line", "_at").alias("_first"))
-    second = head.join(first.select("_file", "_first_at"), "_file").where("_at > _first_at").groupBy("_file").agg(
-        F.min_by("_line", "_at").alias("_second"))
-    return first.join(second, "_file", "left").withColumn("_first", F.regexp_replace("_first", "^\ufeff", ""))
+    later = head.join(first.select("_file", "_first_at"), "_file").where("_at > _first_at").groupBy("_file").agg(
+        F.bool_or(F.col("_line").rlike(NUMBER_FIELD)).alias("_numbers"))
+    return first.join(later, "_file", "left").withColumn("_first", F.regexp_replace("_first", "^\ufeff", ""))
 
 
 #: A separator outside of quotes, for lines whose quotes are balanced.
@@ -147,7 +151,7 @@ def read_delimited(
 
     A file's separator is the most frequent of tab, ``;``, ``,`` and ``|`` in
     its first line; that line is a header when none of its fields is a number
-    while some field of the next line is, or when it alone is given.  Both can
+    while fields of later lines are, or when it is the only line.  Both can
     be fixed instead.  Columns are the names in the headers, and ``V<n>`` for
     fields without a name, so a row longer than its header loses nothing; they
     are ordered by their leftmost place, then by name.  Rows lacking a column
@@ -159,9 +163,8 @@ def read_delimited(
     files = _first_lines(lines)
     sep_col = F.lit(sep) if sep is not None else detect_separator("_first", F.lit(""))
     files = files.withColumn("_sep", sep_col)
-    number = lambda f: F.regexp_replace(f, r"[\s\u00a0]", "").rlike(r"^[+-]?[0-9]+([.,][0-9]+)?\z")
-    some_number = lambda line: F.coalesce(F.exists(_quoted_fields(F.col(line), F.col("_sep")), number), F.lit(False))
-    has_header = F.lit(header) if header is not None else ~some_number("_first") & (some_number("_second") | F.col("_second").isNull())
+    detected = ~F.col("_first").rlike(NUMBER_FIELD) & F.coalesce("_numbers", F.lit(True))
+    has_header = F.lit(header) if header is not None else detected
     names = F.transform(_quoted_fields(F.col("_first"), F.col("_sep")), F.trim)
     named = lambda n, i: F.when((n == "") | (F.array_position("_raw", n) != i + 1), F.concat(n, F.lit("V"), i + 1)).otherwise(n)
     files = files.withColumn("_raw", F.when(has_header, names).otherwise(F.array().cast("array<string>"))).select(
@@ -184,16 +187,24 @@ def read_delimited(
 
 
 #: What the letters of a column-type string stand for; ``-`` and ``_`` leave a column out.
-COLUMN_TYPES = {"c": "text", "d": "double", "n": "num", "i": "int", "l": "logic", "D": "date"}
+COLUMN_TYPES = {"c": "text", "l": "logic", "i": "int", "d": "double", "n": "num", "D": "date", "T": "timestamp"}
 
 
-def apply_column_types(df: DataFrame, types: str) -> DataFrame:
-    """Cast or leave out columns by a string with one letter for each; ``?`` detects the type."""
-    if len(types) != len(df.columns) or set(types) - {*COLUMN_TYPES, *"-_?"}:
-        raise ValueError(f"column types {types!r} don't fit {len(df.columns)} columns")
-    pairs = [(c, t) for c, t in zip(df.columns, types) if t not in "-_"]
-    groups = {group: [c for c, t in pairs if t == letter] for letter, group in COLUMN_TYPES.items()}
-    return _typed(cast_columns(df.select(*[_q(c) for c, _ in pairs]), groups), [c for c, t in pairs if t == "?"])
+def apply_column_types(df: DataFrame, types: str = "c", keep: Sequence[str] = ()) -> DataFrame:
+    """Cast or leave out the columns after ``keep`` by a string with one letter for each.
+
+    A single letter holds for all.  Text stays exactly as it is; a value that
+    doesn't fit its type becomes null.  An unknown letter or a wrong length
+    raises an error before anything is read.
+    """
+    columns = [c for c in df.columns if c not in keep]
+    letters = types * len(columns) if len(types) == 1 else types
+    if len(letters) != len(columns) or set(letters) - {*COLUMN_TYPES, "-", "_"}:
+        raise ValueError(f"column types {types!r} don't fit {len(columns)} columns")
+    chosen = [(c, t) for c, t in zip(columns, letters) if t not in "-_"]
+    groups = {group: [c for c, t in chosen if t == letter] for letter, group in COLUMN_TYPES.items() if letter not in "cT"}
+    typed = cast_columns(df.select(*[_q(c) for c in keep], *[_q(c) for c, _ in chosen]), groups)
+    return typed.withColumns({c: _q(c).try_cast("timestamp_ntz") for c, t in chosen if t == "T"})
 
 
 def read_raw(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
@@ -201,7 +212,7 @@ def read_raw(spark: SparkSession, path: str, types: str | None = None) -> DataFr
 
     The rules are those of ``repforge.sources.lines``; short rows have nulls at
     the end and empty lines are skipped.  ``types`` may give one letter for
-    each column (see ``apply_column_types``).  Give it the ``path`` of the row
+    each column, as in ``apply_column_types``.  Give it the ``path`` of the row
     that ``choose_file`` returns.
     """
     lines = _text_lines(spark, path)
