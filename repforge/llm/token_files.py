@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repforge.llm.storage import stage
 from repforge.llm.tokens import text_encoder
 
 #: Ids in a word and bits for each, by selector; selector 0 is the escape.
@@ -140,6 +141,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     totals = files.select("part", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # one row for each file
-    parts = totals.groupBy("part").agg(F.sum("n").alias("n")).select("part", before.alias("_before"))
+    parts = stage(totals.groupBy("part").agg(F.sum("n").alias("n")).select("part", before.alias("_before")), "file_starts")
     docs = files.mapInPandas(_documents, "part int, doc_id long, start long, n_tokens long, ids binary")
     return docs.join(parts, "part").select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids")
