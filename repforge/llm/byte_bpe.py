@@ -20,11 +20,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from repforge.llm.storage import in_slices
+
 #: Splits a text into the pieces that are encoded on their own.
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces and pairs that a Python worker keeps; the memory stays under about 100 MB.
-KEPT_PIECES = 250_000
+KEPT_PIECES = 200_000
 KEPT_PAIRS = 250_000
 
 
@@ -148,7 +150,7 @@ def encode(text: Column, ranks_file: str) -> Column:
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = prefix_encoder(ranks_file)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return of(text)
@@ -160,7 +162,7 @@ def decode(ids: Column, ranks_file: str) -> Column:
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = token_bytes(ranks_file)
-        for packed in batches:
+        for packed in in_slices(batches):
             yield pd.Series([decode_ids(p, tokens) for p in packed], dtype=object)
 
     return of(ids)

@@ -1,12 +1,22 @@
-"""Intermediate tables in the folder that the driver and all executors share."""
+"""Intermediate tables in the folder that all machines share, and batches that fit a worker's memory."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from repforge.session import new_location
 
 
+def in_slices(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """Batches cut into fewer rows, so that a worker holds the results of few long texts at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 

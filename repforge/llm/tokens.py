@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from repforge.llm.storage import in_slices
+
 #: Letters of which any run is one word to the tokenizers, with nothing to compose and each lower-cased alone.
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 #: Words with the space before them, other text up to the next white space, and runs of white space.  No token
@@ -77,7 +79,7 @@ def encode(text: Column, tokenizer_file: str, end_id: int) -> Column:
     @F.pandas_udf("binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = text_encoder(tokenizer_file)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
 
     return of(text)
