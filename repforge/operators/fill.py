@@ -31,40 +31,25 @@ def fill_forward(
 
     ``order`` must be an integral column; rows are ordered by it within
     ``keys``.  Rows that tie on ``keys`` and ``order`` must carry the same
-    value (copies of one line); they are filled once and joined back, so a
-    large group of copies never reaches one task either.
+    value (copies of one line).  Equal rows travel as one row with a count, so
+    a large group of copies never reaches one task either.
     """
     out = out or f"{value}_filled"
-    keys = list(keys)
-    kcols = [*keys, order]
-    distinct = df.select(*[_q(c) for c in kcols], _q(value)).distinct()
-    b = F.floor(_q(order) / F.lit(bucket_size)).alias("_bucket")
-    d = distinct.withColumn("_bucket", b)
-
-    w_in = Window.partitionBy(*[_q(k) for k in keys], F.col("_bucket")).orderBy(_q(order)).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    local = d.withColumn("_local", F.last(_q(value), ignorenulls=True).over(w_in))
+    keys = [_q(k) for k in keys]
+    bucket = F.floor(_q(order) / F.lit(bucket_size)).alias("_bucket")
+    rows = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count("*").cast("int").alias("_copies")).select("*", bucket)
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(_q(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("_local", F.last(_q(value), ignorenulls=True).over(so_far))
 
     # Last non-NULL value of each bucket, carried into the buckets after it.
-    tails = (
-        d.where(_q(value).isNotNull())
-        .groupBy(*[_q(k) for k in keys], "_bucket")
-        .agg(F.max_by(_q(value), _q(order)).alias("_tail"))
-    )
-    bucket_ids = d.select(*[_q(k) for k in keys], "_bucket").distinct()
-    all_b = _join_null_safe(bucket_ids, tails, [*keys, "_bucket"], "left")
-    w_b = Window.partitionBy(*[_q(k) for k in keys]).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    all_b = all_b.select(
-        *[_q(k) for k in keys], "_bucket", F.last("_tail", ignorenulls=True).over(w_b).alias("_carry")
-    )
-
-    filled = _join_null_safe(local, all_b, [*keys, "_bucket"], "left").select(
-        *[_q(c) for c in kcols], F.coalesce(F.col("_local"), F.col("_carry")).alias(out)
-    )
-    return _join_null_safe(df, filled, kcols, "left").select(*[_q(c) for c in df.columns], _q(out))
+    tails = rows.groupBy(*keys, "_bucket").agg(
+        F.max_by(_q(value), F.when(_q(value).isNotNull(), _q(order))).alias("_tail"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    names = [c for c in tails.columns if c != "_tail"]
+    carried = tails.select(*[_q(c) for c in names], F.last("_tail", ignorenulls=True).over(earlier).alias("_carry"))
+
+    filled = _join_null_safe(local, carried, names, "left").withColumn(out, F.coalesce("_local", "_carry"))
+    return filled.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*[_q(c) for c in df.columns], _q(out))
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
