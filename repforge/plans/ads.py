@@ -22,7 +22,6 @@ from repforge.operators.schema import cast_columns as _cast_columns
 from repforge.plans.common import (
     TYPED_AD_STATS_SQL,
     UNIQUE_AD_LINES_SQL,
-    ad_rows,
     duck_date,
     is_answered,
     read_table,

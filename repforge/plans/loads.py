@@ -26,7 +26,6 @@ from repforge.sinks.tables import (
     load_partitioned,
     load_table,
     load_report,
-    read_loaded,
     write_with_policy,
 )
 
