@@ -19,6 +19,10 @@ LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 #: Words with the space before them, other text up to the next white space, and runs of white space.  No token
 #: of a byte-level BPE or of a BPE with word ends crosses their borders, so they can be encoded one by one.
 CHUNKS = re.compile(rf" ?[{LETTERS}]++(?=[\s.,;:!?|]|$)| ?\S+|\s+(?!\S)|\s+")
+#: The same without white space, for tokenizers that drop it.
+BARE_CHUNKS = re.compile(rf"[{LETTERS}]++(?=[\s.,;:!?|]|$)|\S+")
+#: Characters that may compose, or change case depending on their neighbours.
+BEYOND_LATIN = re.compile("[^\x00-\xff]")
 WORD = re.compile(rf" ?[{LETTERS}]+")
 #: White space for Python but not for the tokenizers; texts with these are encoded in one piece.
 OTHER_SPACE = re.compile("[\x1c-\x1f]")
@@ -35,6 +39,8 @@ class TextEncoder(dict):
         self.tokenizer.no_truncation()
         self.merge = self.tokenizer.model.tokenize
         self.spelled = {ord(c): self._spell(c) for c in map(chr, range(256)) if WORD.fullmatch(c + "a")}
+        # Whether a word has the same ids in lower case and without the space before it.
+        self.folds = self.spelled[ord("A")] == "a" and not self.spelled[ord(" ")]
 
     def _spell(self, letter: str) -> str:
         """A letter or space as the tokenizer's model gets to see it."""
@@ -61,6 +67,8 @@ class TextEncoder(dict):
         text = text or ""
         if OTHER_SPACE.search(text):
             return self._encode(text)
+        if self.folds and not BEYOND_LATIN.search(text):
+            return b"".join(map(self.__getitem__, BARE_CHUNKS.findall(text.lower())))
         return b"".join(map(self.__getitem__, CHUNKS.findall(text)))
 
 
