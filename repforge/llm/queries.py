@@ -14,6 +14,7 @@ from repforge.llm import (
     line_dedup,
     neighbours,
     packing,
+    page_text,
     quality,
     sharding,
     simhash,
@@ -120,8 +121,12 @@ URL_RULES = {"org/": True, "example.org/es/": False, "example.org/en/1": False,
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the URL of each page is allowed, by rule or by the template of its path."""
-    judged = url_templates.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    """Whether the URL of each page is allowed, by rule or by the share of good text under the template of its path."""
+    model = quality_model(spark, _table(spark, data_dir, "documents"), data_dir)
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", page_text.page_text(F.col("html")).alias("text"))
+    good = F.when(F.col("text").isNotNull(), model.score(F.col("text")) >= GOOD_FROM)
+    labelled = stage(pages.select("page_id", "url", good.alias("good")), "page_labels")
+    judged = url_templates.judge_urls(labelled, URL_RULES, label_col="good")
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

@@ -2,8 +2,9 @@
 
 Templates form a tree for each host.  Going down the path, a segment that is
 common under its branch stays as it is and all others become a wildcard, so
-``/en/35546`` and ``/en/120`` both follow ``/en/*``.  URLs that a rule decides
-serve as labels.  A branch whose share of allowed URLs can't be told apart from
+``/en/35546`` and ``/en/120`` both follow ``/en/*``.  Labels tell good pages from
+bad ones, for instance by their text; without any, the URLs that a rule decides
+serve as labels.  A branch whose share of good labels can't be told apart from
 that of its host is merged with the rest of the host; any other is judged by
 its own share, drawn towards its host's, as the host's is towards the overall one.
 """
@@ -27,7 +28,7 @@ COMMON_URLS = 20
 PRIOR_URLS = 10.0
 #: Standard errors within which a branch counts as similar to its host.
 SIMILAR = 2.0
-#: Templates with a lower share of allowed URLs are rejected.
+#: Templates with a lower share of good labels are rejected.
 PURE_FROM = 0.35
 
 
@@ -91,12 +92,14 @@ def template_purity(labelled: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, rows)
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, bool], url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, bool], url_col: str = "url", label_col: str | None = None) -> DataFrame:
     """``pages`` with ``host, path, rule, template, purity, verdict`` of every URL.
 
     ``rules`` map ``host/path`` to whether it is allowed; the verdict is that
     of the longest fitting rule, else ``allow`` where the URL's template has
-    enough allowed labels and ``block`` where not.  A template without labels
+    enough good labels and ``block`` where not.  ``label_col`` names a boolean
+    column that is true for good pages and null where nothing is known; without
+    it the verdicts of the rules are the labels.  A template without labels
     is judged by its host, a host without labels by all of them.  Null and
     broken URLs have an empty host and path.  Repeated rows stay.
     """
@@ -104,7 +107,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, bool], url_col: str = "url") -
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url)})
     parsed = path_templates(parsed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)))
     allowed = F.col("rule").isin([rule for rule, good in rules.items() if good])
-    purity = stage(template_purity(parsed.where("rule is not null").select("host", "template", allowed.alias("good"))), "url_purity")
+    label = allowed if label_col is None else F.col(f"`{label_col}`")
+    labelled = parsed.select("host", "template", label.alias("good")).where("good is not null")
+    purity = stage(template_purity(labelled), "url_purity")
     overall = purity.where("host is null").first()["purity"]
     own = purity.where("template is not null").withColumnRenamed("purity", "_own")
     of_host = purity.where("host is not null and template is null").select("host", F.col("purity").alias("_host"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from repforge.llm import (
-    byte_bpe, graph, hash_forest, imatch, line_dedup, neighbours, packing, quality, sharding, simhash, token_files,
-    tokens, url_templates,
+    byte_bpe, graph, hash_forest, imatch, line_dedup, neighbours, packing, page_text, quality, queries, sharding, simhash,
+    token_files, tokens, url_templates,
 )
 
 #: Null, empty, blank, repeated and very long texts; one row comes twice.  Other columns have names used inside the library.
@@ -248,6 +248,32 @@ def test_url_rules_and_templates(spark):
     assert url_templates.judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_page_text(spark):
+    pages = {
+        '<html><title>t</title><script>var t="</p>";</script><nav><a href="/x">menu</a></nav><P>a &lt;b&gt; &amp;lt;<br>2 < 3<!-- no --></p>'
+        "<footer>f</footer>": "a <b> &lt;\n2 < 3",
+        "<b>on</b>e<div>two<script>never ends": "one\ntwo", "<p> </p>": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(html,) for html in pages], "html string")
+    assert [r[0] for r in rows.select(page_text.page_text(F.col("html"))).collect()] == list(pages.values())
+
+
+def test_hosts_of_bad_text_are_blocked(spark, scratch):
+    rng = random.Random(12)
+    words = ["river", "stone", "light", "garden", "window", "morning", "paper", "quiet"]
+    good = lambda: " ".join(rng.choices(words, k=60)) + "."
+    bad = lambda: "!!! ".join(w.upper() for w in rng.choices(words, k=60))
+    docs = [(i, good() if i < 200 else bad()) for i in range(300)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 200)) for i, _ in docs], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    pages = [(i, f"http://{host}.net/a/{i}", f"<p>{text()}</p>") for i in range(40) for host, text in (("fine", good), ("junk", bad))]
+    pages += [(40, "http://junk.net/a/40", None), (41, "http://fine.net/a/41", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    judged = queries.judged_pages(spark, scratch).collect()
+    assert len(judged) == len(pages)
+    assert {(r["host"], r["verdict"]) for r in judged} == {("fine.net", "allow"), ("junk.net", "block")}
+
+
 def test_nearest_reaches_recall(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 16))
