@@ -141,10 +141,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the row with the smallest id stays, columns unchanged.
+    """``docs`` without near-duplicates: of each group one row with the smallest id stays, columns unchanged.
 
-    Rows with a null id stay.
+    Rows are told apart by a number of their own, so a repeated row stays
+    once and different texts under one id are judged each for itself.  A row
+    with a null id stays only if its group has no other.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_extra")).distinct()
-    return docs.join(extra, docs[id_col] == extra["_extra"], "left_anti")
+    # Written once, as the numbers may differ when rows are read again.
+    rows = stage(docs.withColumns({"_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col(f"`{text_col}`"), shingle_words)}),
+                 "numbered_rows")
+    order = F.struct(F.col(f"`{id_col}`").isNull().alias("no_id"), F.col(f"`{id_col}`").alias("id"), F.col("_row").alias("row"))
+    distinct = rows.groupBy(F.col("_fp").alias("fp")).agg(F.min(order).alias("first"))
+    distinct = stage(distinct.select("fp", "first", F.col("first.row").alias("id")), "distinct_fingerprints")
+    groups = connected_components(fingerprint_links(distinct.select("fp", "id"), max_bits))
+    kept = distinct.join(groups, distinct["id"] == groups["node"], "left").groupBy(F.coalesce("component", "id")).agg(
+        F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -75,6 +75,16 @@ def test_near_duplicates_odd_rows(odd, empty):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 7, 8, 9]
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    other, third = (" ".join(f"{c}{i}" for i in range(300)) for c in "xy")
+    rows = [(1, text), (1, text), (2, text + " "), (2, other), (None, third), (None, third), (None, text), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (2, other), (None, third), (3, None)], key=str)
+    assert simhash.keep_one_of_each(docs.where("false")).count() == 0
+
+
 def test_common_lines(spark, odd, empty):
     rows = [(i, f" Terms APPLY \nown {i}\n\nterms apply") for i in range(9)] + [(9, "x\nterms apply\r"), (10, None), (11, "Terms apply")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
