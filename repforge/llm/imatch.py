@@ -9,8 +9,9 @@ Documents that share most of their terms agree in many of these hashes.
 
 Terms are told apart by ``TERM_BITS`` bits of their hash.  So the counts and
 the lexicon have the same bounded size for every corpus.  Rare words that fall
-on one number add up to about the same share of the documents everywhere, and
-that share lies below the band.
+on one number add up to about the same share of the documents everywhere.  That
+share lies below the band while documents have fewer than about 790 different
+rare words on average; with more, rare words enter the lexicon too.
 """
 
 from __future__ import annotations
