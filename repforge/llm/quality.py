@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The model is fitted on about so many labelled documents of each class, without those longer than this.
+#: The model is fitted on about so many labelled documents of each class, and on so many characters in a row of each.
 SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 3000
 DICTIONARY_BYTES = 1 << 19
@@ -81,10 +81,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Fit on documents labelled 1 (good) or 0 (bad); other labels and null texts are ignored.
 
     About ``SAMPLE_ROWS`` labels of each class are taken by the hash of their
-    id, so the same tables always give the same model, and of their texts
-    those of at most ``SAMPLE_CHARS`` characters.  Half of these go into the
-    dictionaries, the other half fix the curve, weighted to the share of each
-    class among all labels.  Without texts of both classes the curve stays
+    id, so the same tables always give the same model.  A text of more than
+    ``SAMPLE_CHARS`` characters is represented by as many in a row, from a place
+    that its hash gives.  Half of the texts go into the dictionaries, the other
+    half fix the curve, weighted to the share of each class among all labels.  Without texts of both classes the curve stays
     flat at the share of good labels (one half if there are none).
     """
     labels = labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("_good")).where(
@@ -93,8 +93,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     taken = F.when(F.col("_good") == 1, SAMPLE_ROWS / totals.get(1, 1)).otherwise(SAMPLE_ROWS / totals.get(0, 1))
     sample = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < taken * (1 << 20))
     text = F.col(f"`{text_col}`")
-    rows = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).where(F.length(text) <= SAMPLE_CHARS).select(
-        F.xxhash64(text), text, "_good").collect()
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    rows = docs.join(F.broadcast(sample), docs[id_col] == sample["_id"]).where(text.isNotNull()).select(
+        F.xxhash64(text), F.substring(text, start, F.lit(SAMPLE_CHARS)), "_good").collect()
     texts = {label: list(dict.fromkeys(text for _, text, good in sorted(map(tuple, rows)) if good == label)) for label in (0, 1)}
     bad, good = ("\n".join(texts[label][::2]).encode("utf-8", "replace")[-DICTIONARY_BYTES:] for label in (0, 1))
     model = QualityModel(good or b"\n" * 8, bad or b"\n" * 8)

@@ -112,6 +112,17 @@ def test_quality_separates_held_out_texts(spark, odd, empty):
     assert [r[0] for r in odd.select(flat.score(F.col("text"))).distinct().collect()] == [0.5]
 
 
+def test_quality_learns_from_long_texts(spark):
+    rng = random.Random(13)
+    words = ["river", "stone", "light", "garden", "window", "morning", "paper", "quiet"]
+    texts = [" ".join(rng.choices(words, k=60)) + "." for _ in range(100)]
+    texts += ["!!! ".join(w.upper() for w in rng.choices(words, k=1000)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality.fit_quality(docs, docs.select("doc_id", (F.col("doc_id") < 100).cast("int").alias("quality")))
+    scores = docs.select("doc_id", model.score(F.col("text")).alias("s")).collect()
+    assert all((r["s"] >= 0.5) == (r["doc_id"] < 100) for r in scores)
+
+
 def test_plan_fills_sequences():
     rng = random.Random(5)
     for counts in ({}, {2048: 3}, {1: 5000}, {1025: 4, 1023: 3}, Counter(rng.randrange(1, 2049) for _ in range(3000)),
