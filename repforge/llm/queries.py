@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from repforge.llm import (
     byte_bpe,
+    centroids,
     hash_forest,
     imatch,
+    lexical_search,
     line_dedup,
+    mixing,
     neighbours,
     packing,
     page_text,
@@ -160,3 +163,22 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one: ``query_id, rank, vec_id, score``."""
     return hash_forest.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One of eight clusters for every embedding, with distances in whole numbers."""
+    return centroids.cluster(_table(spark, data_dir, "embeddings")).drop("centroid")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document, beside its source's target."""
+    mixed = mixing.mix(_table(spark, data_dir, "documents"))
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    return mixed.documents.join(mixed.sources.withColumnRenamed("source", "_source"), same).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with the words of each benchmark item: ``item_id, rank, doc_id, score``."""
+    index = lexical_search.build_index(_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, _table(spark, data_dir, "benchmark")).withColumnRenamed("item", "item_id")
