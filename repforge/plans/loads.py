@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from repforge.operators.latest import latest_per_key, upsert_latest
 from repforge.plans.common import AD_COUNT_COLUMNS, ad_rows, read_table, type_ad_rows
-from repforge.session import new_location, path_exists, restore_unfinished_swap
+from repforge.session import has_data, new_location
+from repforge.sinks.swaps import finish_swap, replaced_copies
 from repforge.sinks.tables import (
     DEFAULT_MAX_SIZE_MB,
     chunk_plan,
@@ -24,8 +25,10 @@ from repforge.sinks.tables import (
     load_and_report,
     load_chunked,
     load_partitioned,
-    load_table,
     load_report,
+    load_table,
+    read_loaded,
+    replace_partitions,
     write_with_policy,
 )
 
@@ -153,20 +156,24 @@ def merge_latest_ad_rows(spark: SparkSession, updates: DataFrame, target: str) -
 
     Per merge key the row with the greatest ``(loaded_at, file_id, line_no)``
     wins, so merging the same rows again changes nothing and any split or
-    order of the updates gives the same table.  The merged table is written
-    beside the old one and swapped in, so a merge that stops loses nothing.
+    order of the updates gives the same table.  The table is partitioned by
+    report day and only the days that the updates name are read and written.
     """
     cols = [*LATEST_KEY, *[c for c in updates.columns if c not in LATEST_KEY]]
     upd = updates.select(*cols)
-    restore_unfinished_swap(spark, target)
-    if not path_exists(spark, target):
-        # First load: nothing to merge with, so no staging copy is needed.
+    finish_swap(spark, target)
+    if not has_data(spark, target):
         merged = latest_per_key(upd, LATEST_KEY, [F.col(o) for o in LATEST_ORDER])
-        merged.write.mode("errorifexists").parquet(target)
-        return spark.read.schema(upd.schema).parquet(target).select(*cols)
-    current = spark.read.schema(upd.schema).parquet(target).select(*cols)
-    load_table(upsert_latest(current, upd, LATEST_KEY, LATEST_ORDER), target, mode="truncate", check_empty=False)
-    return spark.read.schema(upd.schema).parquet(target).select(*cols)
+        load_table(merged, target, mode="truncate", partition_by=["report_date"], check_empty=False)
+        return read_loaded(spark, target, upd)
+    days = [r["report_date"] for r in upd.select("report_date").distinct().collect()]
+    if days:
+        touched = F.col("report_date").isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col("report_date").isNull()
+        current = read_loaded(spark, target, upd).where(touched)
+        replace_partitions(upsert_latest(current, upd, LATEST_KEY, LATEST_ORDER), target, "report_date")
+    return read_loaded(spark, target, upd)
 
 
 def ad_stats_latest_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -175,6 +182,43 @@ def ad_stats_latest_upsert(spark: SparkSession, data_dir: str, target: str | Non
     return merge_latest_ad_rows(spark, ad_rows(spark, data_dir), target)
 
 
+def report_periods(as_of: _dt.date) -> tuple[_dt.date, _dt.date]:
+    """First and last day of the previous month and the month to date together."""
+    return (as_of.replace(day=1) - _dt.timedelta(days=1)).replace(day=1), as_of
+
+
+def refresh_periods(spark: SparkSession, export: DataFrame, target: str, as_of: _dt.date) -> DataFrame:
+    """Replace the previous month and the month to date in a day-partitioned table; returns the table.
+
+    Days of the two periods that ``export`` has no rows for become empty, all
+    other days keep their files, and rows of ``export`` outside the periods are
+    ignored.  Without any row inside, the refresh fails and changes nothing.
+    """
+    start, end = report_periods(as_of)
+    days = [start + _dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    replace_partitions(export.where(F.col("report_date").between(start, end)), target, "report_date", clear=days)
+    return read_loaded(spark, target, export)
+
+
+def table_swap_cleanup(spark: SparkSession, data_dir: str, as_of: _dt.datetime = _dt.datetime(2025, 2, 1)) -> DataFrame:
+    """Copies of replaced warehouse tables that still take up space, with their age and whether they may be removed."""
+    return replaced_copies(read_table(spark, data_dir, "table_swaps"), read_table(spark, data_dir, "warehouse_files"), as_of)
+
+
+TABLE_SWAP_CLEANUP_SQL = """
+WITH latest AS (SELECT * FROM table_swaps
+                QUALIFY row_number() OVER (PARTITION BY copy_path ORDER BY started_at DESC, swap_id DESC) = 1),
+     held AS (SELECT copy_path, count(*) AS n_files, CAST(sum(size_bytes) AS BIGINT) AS bytes
+              FROM latest JOIN warehouse_files ON starts_with(path, copy_path || '/') GROUP BY copy_path),
+     tables AS (SELECT DISTINCT target_path FROM latest
+                WHERE EXISTS (SELECT 1 FROM warehouse_files WHERE starts_with(path, target_path || '/')))
+SELECT copy_path, target_path, started_at AS replaced_at,
+       CAST(floor(epoch(TIMESTAMP '2025-02-01' - started_at) / 86400) AS INTEGER) AS age_days, n_files, bytes,
+       closed_at IS NOT NULL AND target_path IN (SELECT target_path FROM tables) AS removable
+FROM latest JOIN held USING (copy_path)
+"""
+
+
 _DATE_ARG = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 _INT_ARG = re.compile(r"[+-]?[0-9]+")
 
@@ -212,9 +256,8 @@ def daily_run_entry(
     as_of = _dt.date.fromisoformat(date)
     mode = "truncate" if a.get("truncate") == "TRUE" else "append"
     max_size = float(a.get("max_size", DEFAULT_MAX_SIZE_MB))
-    start = (as_of.replace(day=1) - _dt.timedelta(days=1)).replace(day=1)
     target = target or new_location(spark, "daily_run")
     rows = ad_rows(spark, data_dir).where(
-        (F.col("project_id") == F.lit(int(project))) & F.col("report_date").between(start, as_of)
+        (F.col("project_id") == F.lit(int(project))) & F.col("report_date").between(*report_periods(as_of))
     )
     return load_chunked(rows, target, mode=mode, max_size=max_size)[0]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,8 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/repforge/{name}/{uuid.uuid4().hex}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,13 +40,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def partition_layout(spark: SparkSession, path: str) -> list[str]:
     """Partition columns of the table at ``path``, read from its folder names; none for a plain table."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     columns: list[str] = []
     while True:
         folders = [st.getPath() for st in fs.listStatus(p) if st.isDirectory() and "=" in st.getPath().getName()]
@@ -58,36 +58,10 @@ def partition_layout(spark: SparkSession, path: str) -> list[str]:
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists and holds anything but markers."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p)) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
-_ASIDE = "__replaced_"
-
-
-def restore_unfinished_swap(spark: SparkSession, target: str) -> None:
-    """Put the old table back if a swap stopped between its two renames."""
-    fs, p = _fs_path(spark, target.rstrip("/"))
-    if fs.exists(p) or not fs.exists(p.getParent()):
-        return
-    aside = sorted(st.getPath().toString() for st in fs.listStatus(p.getParent()) if st.getPath().getName().startswith(p.getName() + _ASIDE))
-    if aside:
-        fs.rename(_fs_path(spark, aside[-1])[1], p)
-
-
-def swap_in(spark: SparkSession, new: str, target: str) -> None:
-    """Make the finished table at ``new`` the one at ``target``.
-
-    The old table is renamed to ``<target>__replaced_<time>`` and stays there
-    until its owner removes it; a stop at any moment leaves one whole table.
-    """
-    fs, p = _fs_path(spark, target.rstrip("/"))
-    if fs.exists(p) and not fs.rename(p, _fs_path(spark, f"{target.rstrip('/')}{_ASIDE}{time.time_ns()}")[1]):
-        raise OSError(f"can't move {target} aside")
-    if not fs.rename(_fs_path(spark, new)[1], p):
-        raise OSError(f"can't move {new} to {target}")
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back: later steps see fixed rows of known size."""
     path = new_location(df.sparkSession, name)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from repforge.operators.schema import relabel_levels
 from repforge.plans import monthly, returns
-from repforge.session import path_exists
 from repforge.sinks.tables import load_table
 from repforge.sources.files import apply_column_types, choose_file, list_folder, read_delimited, read_raw
 
@@ -106,12 +105,7 @@ def test_stopped_replace_keeps_the_old_rows(spark, tables, scratch):
     with pytest.raises(Exception):
         load_table(rows.withColumn("v", F.when(F.col("id") == 50, F.raise_error(F.lit("stop"))).otherwise(F.col("v"))), target)
     assert spark.read.parquet(target).count() == 100
-    # A stop between the two renames: the table is aside and the next load puts it back first.
-    import os
-
-    os.rename(target, f"{target}__replaced_1")
     load_table(rows, target, mode="append")
-    assert path_exists(spark, target) and spark.read.parquet(target).count() == 200
     with pytest.raises(ValueError):
         load_table(rows, target, mode="append", partition_by=["v"])
     assert spark.read.parquet(target).count() == 200
