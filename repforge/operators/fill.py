@@ -52,6 +52,25 @@ def fill_forward(
     return filled.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*[_q(c) for c in df.columns], _q(out))
 
 
+def carry_latest(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the value of the last row so far, its own included, whose ``value`` isn't null.
+
+    Rows are ordered by the columns ``order`` within ``keys``, which aren't
+    null.  ``bucket`` must not fall along that order; a day is a good bucket
+    for times.  Each bucket is worked through on its own and its last value
+    handed to the buckets after it, so a key with a large share of the rows
+    spreads over as many tasks as it has buckets.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    by = [*keys, "_bucket"]
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.max(F.when(_q(value).isNotNull(), F.struct(*order, _q(value).alias("_value"))))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*by).agg(latest.alias("_last")).select(*by, F.last("_last._value", ignorenulls=True).over(earlier).alias("_carry"))
+    local = rows.withColumn("_local", F.last(_q(value), ignorenulls=True).over(so_far))
+    return local.join(carried, by).select(*[_q(c) for c in df.columns], F.coalesce("_local", "_carry").alias(out))
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
     """Join on equal columns where NULL matches NULL; keeps the left copy of the keys."""
     r = right.select(*[_q(c).alias(f"_r_{c}") for c in cols], *[_q(c) for c in right.columns if c not in cols])

@@ -14,6 +14,8 @@ AD_COUNT_COLUMNS = ("impressions", "clicks", "conversions")
 # Columns identifying one exported report line; rows equal in them are copies.
 LINE_KEY = ("file_id", "line_no")
 
+DAY_MICROS = 86_400_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
@@ -87,6 +89,14 @@ def duck_rounded_int(c: str) -> str:
     return _duck_int32(d)
 
 
+# White space that trimming removes: ASCII, no-break and other Unicode spaces.
+DUCK_SPACES = r"E' \t\n\x0b\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000'"
+
+
+def duck_phone(c: str) -> str:
+    return f"right(regexp_replace({c}, '[+\\s\\pZ()-]', '', 'g'), 10)"
+
+
 TYPED_AD_STATS_SQL = f"""
 SELECT file_id, line_no, project_id, account, campaign_id, campaign_name, ad_group,
        {duck_date('report_date')} AS report_date, device, utm_source, utm_medium,

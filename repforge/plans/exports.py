@@ -7,14 +7,18 @@ real text files read with ``spark.read.text``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repforge.functions.numbers import parse_int, parse_rounded_int
 from repforge.functions.text import normalize_label, strip_ws
 from repforge.functions.translit import transliterate
-from repforge.plans.common import read_table
-from repforge.session import new_location
+from repforge.operators.calendar import spread_month_to_days
+from repforge.plans.common import duck_int, duck_rounded_int, read_table
+from repforge.session import materialize, new_location
+from repforge.sinks.tables import load_table, read_loaded
 from repforge.sources.files import apply_column_types, choose_file, filter_listing
 from repforge.sources.lines import (
     clean_line,
@@ -146,14 +150,58 @@ def sheet_typed_read(spark: SparkSession, data_dir: str, types: str = "c-cdi") -
     return apply_column_types(sheet_plan_rows(spark, data_dir), types, keep=["file_id", "line_no"])
 
 
-def typed_sheet_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Budget-sheet rows as figures: ``file_id, line_no, project_id, month, source, budget, clicks``."""
+def typed_sheet_plans(spark: SparkSession, data_dir: str, keep: Mapping[str, str] = {}) -> DataFrame:
+    """Budget-sheet rows as figures: ``file_id, line_no, project_id, month, source, budget, clicks``.
+
+    ``keep`` names further columns and the sheet columns that they hold unchanged.
+    """
     files = read_table(spark, data_dir, "export_files").select(
         "file_id", F.nullif(F.regexp_extract("path", r"^/exports/p([0-9]+)/", 1), F.lit("")).cast("bigint").alias("project_id"))
     month = F.nullif(F.regexp_extract(strip_ws("Mesyats"), r"^[0-9]{4}-[0-9]{2}\z", 0), F.lit(""))
     return sheet_plan_rows(spark, data_dir).join(files, "file_id", "left").select(
         "file_id", "line_no", "project_id", F.concat(month, F.lit("-01")).try_cast("date").alias("month"),
-        normalize_label("Istochnik").alias("source"), parse_rounded_int("Byudzhet_rub_").alias("budget"), parse_int("Kliki_plan").alias("clicks"))
+        normalize_label("Istochnik").alias("source"), parse_rounded_int("Byudzhet_rub_").alias("budget"), parse_int("Kliki_plan").alias("clicks"),
+        *[F.col(c).alias(name) for name, c in keep.items()])
+
+
+def newest_sheet_files(spark: SparkSession, rows: DataFrame, data_dir: str) -> DataFrame:
+    """``file_id, month`` of the sheet modified last among those with rows for a project and month."""
+    files = read_table(spark, data_dir, "export_files").select("file_id", "path", "modified_at")
+    newest = Window.partitionBy("project_id", "month").orderBy(F.desc("modified_at"), "path", "file_id")
+    held = rows.select("project_id", "month", "file_id").distinct().join(files, "file_id")
+    return held.withColumn("place", F.row_number().over(newest)).where("place = 1").select("file_id", "month")
+
+
+def budget_sheet_daily_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the newest budget sheet of each project and month as daily plan rows, partitioned by day.
+
+    Rows without a month are left out and equal rows of a sheet count once.
+    The load replaces the whole table.
+    """
+    target = target or new_location(spark, "sheet_plan_days")
+    figures = materialize(typed_sheet_plans(spark, data_dir, keep={"utm_source": "Istochnik", "utm_medium": "Kanal"}).where("month is not null"), "sheet_figures")
+    newest = figures.join(newest_sheet_files(spark, figures, data_dir), ["file_id", "month"], "left_semi")
+    daily = spread_month_to_days(newest, "month", ["project_id", "utm_source", "utm_medium"], ["budget", "clicks"])
+    load_table(daily, target, mode="truncate", partition_by=["days"])
+    return read_loaded(spark, target, daily)
+
+
+BUDGET_SHEET_DAILY_SQL = r"""
+WITH l AS (SELECT file_id, line_no, rtrim(CASE WHEN line_no = 1 THEN ltrim(line, chr(65279)) ELSE line END, chr(13)) AS line
+           FROM export_lines SEMI JOIN (SELECT file_id FROM export_files WHERE kind = 'sheet') USING (file_id)),
+     h AS (SELECT file_id, string_split(line, chr(9)) AS names FROM l WHERE line_no = 1),
+     r AS (SELECT l.file_id, string_split(line, chr(9)) AS f, names FROM l JOIN h USING (file_id) WHERE line_no > 1 AND line <> ''),
+     t AS (SELECT file_id, TRY_CAST(regexp_extract(trim(f[list_position(names, 'Месяц')]), '^[0-9]{4}-[0-9]{2}$') || '-01' AS DATE) AS month,
+                  f[list_position(names, 'Источник')] AS utm_source, f[list_position(names, 'Канал')] AS utm_medium,
+                  {budget} AS budget, {clicks} AS clicks FROM r),
+     p AS (SELECT t.*, TRY_CAST(regexp_extract(path, '^/exports/p([0-9]+)/', 1) AS BIGINT) AS project_id,
+                  dense_rank() OVER (PARTITION BY project_id, month ORDER BY modified_at DESC, path, file_id) AS place
+           FROM t JOIN export_files USING (file_id) WHERE month IS NOT NULL),
+     d AS (SELECT DISTINCT month, project_id, utm_source, utm_medium, budget, clicks, CAST(day(last_day(month)) AS INTEGER) AS n FROM p WHERE place = 1)
+SELECT CAST(g.days AS DATE), project_id, utm_source, utm_medium, budget / n, clicks / n, n
+FROM d, LATERAL (SELECT unnest(generate_series(d.month, last_day(d.month), INTERVAL 1 DAY)) AS days) g
+""".replace("{budget}", duck_rounded_int("f[list_position(names, 'Бюджет (руб.)')]")).replace(
+    "{clicks}", duck_int("f[list_position(names, 'Клики план')]"))
 
 
 def sheet_plan_typed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from repforge.functions.dates import parse_report_date
 from repforge.functions.numbers import parse_rounded_int
 from repforge.functions.text import normalize_label, normalize_phone, strip_ws
+from repforge.operators.fill import carry_latest
 from repforge.operators.schema import category_levels, relabel_levels
-from repforge.plans.common import is_answered, read_table, unique_ad_rows
+from repforge.plans.common import DAY_MICROS, DUCK_SPACES, duck_phone, is_answered, read_table, unique_ad_rows
 
 
 def call_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,21 +21,64 @@ def call_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Leads and calls of one phone are put in one order by time and each call
     takes the last lead before it, so no pairs of leads and calls are made.
-    Calls without a phone each stand alone.
+    A phone with very many contacts is worked through day by day.
     """
     none = F.lit(None)
     lead = F.struct("lead_id", F.col("created_at").alias("lead_at"), normalize_label("utm_source").alias("source"))
     leads = read_table(spark, data_dir, "leads").select(
         "project_id", normalize_phone("phone").alias("key"), F.col("created_at").alias("at"), lead.alias("lead"),
-        none.cast("bigint").alias("call_id")).where("key <> ''")
-    phone = F.nullif(normalize_phone("caller"), F.lit(""))
+        F.lit(0).alias("is_call"), F.col("lead_id").alias("id")).where("key <> ''")
     calls = read_table(spark, data_dir, "calls").select(
-        "project_id", F.coalesce(phone, F.concat(F.lit("call "), "call_id")).alias("key"), F.col("started_at").alias("at"),
-        none.cast(leads.schema["lead"].dataType).alias("lead"), "call_id")
-    order = Window.partitionBy("project_id", "key").orderBy("at", F.col("call_id").asc_nulls_first(), "lead.lead_id")
-    latest = F.last("lead", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return leads.unionByName(calls).withColumn("lead", latest).where("call_id is not null").select(
-        "call_id", "project_id", F.col("at").alias("started_at"), "lead.lead_id", "lead.lead_at", "lead.source")
+        "project_id", F.nullif(normalize_phone("caller"), F.lit("")).alias("key"), F.col("started_at").alias("at"),
+        none.cast(leads.schema["lead"].dataType).alias("lead"), F.lit(1).alias("is_call"), F.col("call_id").alias("id"))
+    contacts = leads.unionByName(calls.where("key is not null"))
+    found = carry_latest(contacts, "lead", ["project_id", "key"], ["at", "is_call", "id"], F.to_date("at"), "found")
+    unknown = calls.where("key is null").withColumn("found", F.col("lead"))
+    return found.where("is_call = 1").unionByName(unknown).select(
+        F.col("id").alias("call_id"), "project_id", F.col("at").alias("started_at"), "found.lead_id", "found.lead_at", "found.source")
+
+
+CALL_SOURCE_ATTRIBUTION_SQL = f"""
+WITH l AS (SELECT *, {duck_phone('phone')} AS key, lower(trim(utm_source, {DUCK_SPACES})) AS source FROM leads),
+     c AS (SELECT *, {duck_phone('caller')} AS key FROM calls)
+SELECT c.call_id, any_value(c.project_id), any_value(c.started_at), (max(x).lead_id), (max(x).lead_at), (max(x).source)
+FROM (SELECT c.*, CASE WHEN l.lead_id IS NOT NULL THEN {{'lead_at': l.created_at, 'lead_id': l.lead_id, 'source': l.source}} END AS x
+      FROM c LEFT JOIN l ON c.project_id = l.project_id AND c.key = l.key AND c.key <> '' AND l.created_at <= c.started_at) c
+GROUP BY c.call_id
+"""
+
+
+def call_attribution_window(spark: SparkSession, data_dir: str, windows: Sequence[int | None] = (7, 30, 90, None)) -> DataFrame:
+    """Calls per project and traffic source if the caller's lead may be at most so many days old.
+
+    One row per ``project_id, window_days, source``; null days mean no limit.
+    Every call counts once under each window, without a source if its lead is
+    too old or there is none.
+    """
+    answered = read_table(spark, data_dir, "calls").select("call_id", is_answered("call_status").alias("answered"))
+    age = F.unix_micros(F.col("started_at").cast("timestamp")) - F.unix_micros(F.col("lead_at").cast("timestamp"))
+    calls = call_source_attribution(spark, data_dir).join(answered, "call_id").select("project_id", "source", "answered", age.alias("age"))
+    # Calls alike in all that counts are added up before they are copied to the windows.
+    fits = [F.coalesce(F.col("age") <= days * DAY_MICROS, F.lit(False)) if days is not None else F.col("age").isNotNull() for days in windows]
+    alike = calls.select("project_id", "source", "answered", F.array(*fits).alias("fits")).groupBy("project_id", "source", "fits").agg(
+        F.count("*").alias("n"), F.count_if("answered").alias("answered"))
+    days = F.array(*[F.lit(d).cast("int") for d in windows])
+    each = alike.select("*", F.posexplode("fits").alias("i", "counted")).select(
+        "project_id", F.get(days, F.col("i")).alias("window_days"), F.when(F.col("counted"), F.col("source")).alias("source"),
+        "n", "answered", F.when(F.col("counted"), F.col("n")).otherwise(0).alias("with_lead"))
+    return each.groupBy("project_id", "window_days", "source").agg(
+        F.sum("n").alias("calls"), F.sum("with_lead").alias("lead_calls"), F.sum("answered").alias("answered_calls"))
+
+
+CALL_ATTRIBUTION_WINDOW_SQL = f"""
+WITH a(call_id, project_id, started_at, lead_id, lead_at, source) AS ({CALL_SOURCE_ATTRIBUTION_SQL}),
+     w AS (SELECT unnest([7, 30, 90, NULL]) AS window_days),
+     x AS (SELECT a.project_id, window_days, lead_id IS NOT NULL AND (window_days IS NULL OR a.started_at - lead_at <= to_days(window_days)) AS counted,
+                  source, lower(trim(call_status)) = 'answered' AS answered
+           FROM a JOIN calls USING (call_id), w)
+SELECT project_id, window_days, CASE WHEN counted THEN source END AS s, count(*), count_if(counted), count_if(answered)
+FROM x GROUP BY ALL
+"""
 
 
 def source_return_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

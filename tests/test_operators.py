@@ -32,6 +32,7 @@ from repforge.operators.schema import (
     encode_categories,
     normalize_headers,
     unique_names,
+    with_unique_names,
 )
 from repforge.operators.unions import union_fill, union_strict
 
@@ -275,3 +276,28 @@ def test_latest_per_key_and_upsert(spark):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     part = upsert_latest(upsert_latest(empty, df.where("t >= 2"), ["k"], ["t"]), df.where("t < 2"), ["k"], ["t"])
     assert sorted(map(tuple, part.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_json_numbers_keep_every_digit(spark):
+    """Long numbers at the top and inside, beside strings that only look like them."""
+    long, digits = "12345678901234567890.1200", "9" * 45
+    good = [f'{{"b":{long}, "a":{{"z":{digits}, "y":[-{long}, 1e400, 1.5E-30]}}, "s":"x, {digits}, \\" : {digits}"}}', f'{{"b":-{digits}}}', f' {{"b" : {digits} }} ']
+    bad = [f'{{"b":0{digits}}}', f'{{"b":{digits}x}}', f'{{{digits}:1}}', f'{{"b":{digits}-1}}', f'{{"b":{digits}.}}', f'{{"b":{digits}']
+    rows = spark.createDataFrame(list(enumerate(good + bad)), "id long, json string")
+    got = {r["id"]: r for r in flatten_records(rows, "json", keep=["id"]).collect()}
+    assert sorted(got) == [0, 1, 2]
+    assert (got[0]["b"], got[1]["b"], got[2]["b"]) == (long, f"-{digits}", digits)
+    assert got[0]["a"].startswith(f'{{"z":{digits},"y":[-{long},') and got[0]["s"] == f'x, {digits}, " : {digits}'
+    assert split_records(rows, "json")[1].count() == len(bad)
+    typed = flatten_records_typed(spark.createDataFrame([(1, f'{{"a":{digits},"b":1,"c":null}}'), (2, '{"b":3,"a":2,"c":null}'), (3, "[]")], "id long, json string"), "json")
+    assert dict(typed.dtypes) == {"a": "double", "b": "bigint", "c": "string"} and typed.count() == 3
+
+
+def test_unique_names_of_a_growing_table(spark):
+    names = ["a", "A", "a_2", "b", "a", "a_4", "B_02", "b", "a"]
+    rows = spark.createDataFrame(list(enumerate(names)), "id long, name string")
+    got = {r["id"]: r["u"] for r in with_unique_names(rows, "name", "id", "u").collect()}
+    assert got == dict(enumerate(["a", "A_3", "a_2", "b", "a_5", "a_4", "B_02", "b_2", "a_6"])) == dict(enumerate(unique_names(names)))
+    many = spark.range(100_000).select("id", F.lit("same").alias("name")).union(spark.createDataFrame([(-1, "same_7")], "id long, name string"))
+    unique = with_unique_names(many, "name", "id", "u")
+    assert unique.select("u").distinct().count() == 100_001 and unique.where("id = 99999").first()["u"] == "same_100001"

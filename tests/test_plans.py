@@ -59,6 +59,20 @@ def test_job_matches_sql(spark, tables, job, sql):
     assert spark_rows(got) == duck(tables, sql)
 
 
+def test_budget_sheets_by_day(spark, tables, scratch):
+    for _ in range(2):  # loading again changes nothing
+        got = exports.budget_sheet_daily_load(spark, tables, f"{scratch}/days")
+    assert spark_rows(got) == duck(tables, exports.BUDGET_SHEET_DAILY_SQL)
+
+
+def test_project_table_names(spark, tables):
+    got = {r["project_id"]: r["table_name"] for r in labels.project_table_names(spark, tables).collect()}
+    assert all(re.fullmatch("[0-9A-Za-z_]+", n) for n in got.values()) and len({n.lower() for n in got.values()}) == len(got)
+    assert len(got) == spark.read.parquet(f"{tables}/projects.parquet").count()
+    one = spark.createDataFrame([("ООО «Мир Окон» сайт 5",), ("Ёлка·",)], "label string")
+    assert [r[0] for r in one.select(labels.transliterate("label", ascii_only=True)).collect()] == ["OOO_Mir_Okon_sayt_5", "Yelka"]
+
+
 def _pandas(spark, tables, name):
     return spark.read.parquet(f"{tables}/{name}.parquet").toPandas()
 
