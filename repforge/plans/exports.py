@@ -19,7 +19,7 @@ from repforge.operators.calendar import spread_month_to_days
 from repforge.plans.common import duck_int, duck_rounded_int, read_table
 from repforge.session import materialize, new_location
 from repforge.sinks.tables import load_table, read_loaded
-from repforge.sources.files import apply_column_types, choose_file, filter_listing
+from repforge.sources.files import apply_column_types, choose_file, fetch_file, filter_listing, read_raw
 from repforge.sources.lines import (
     clean_line,
     detect_separator,
@@ -77,6 +77,26 @@ def newest_export_ingest(
     return widen_fields(split, keep=["line_no"])
 
 
+def export_file_fetch(
+    spark: SparkSession,
+    files: DataFrame,
+    folder: str,
+    pattern: str | None = r"^leads_.*\.txt$",
+    rule: str = "first",
+    file_id=None,
+    policy: str = "rename",
+    stored_at: str = "path",
+) -> DataFrame:
+    """Copy the chosen export file into a data folder and read the copy: ``line_no, V1..Vn``.
+
+    ``files`` is a listing as in ``choose_file``; its column ``stored_at`` says
+    where each file lies.  The conflict policy is that of ``fetch_file``.
+    """
+    chosen = choose_file(files, pattern=pattern, file_id=file_id, rule=rule)
+    place = fetch_file(spark, chosen[stored_at], f"{folder.rstrip('/')}/{chosen['name']}", policy)
+    return read_raw(spark, place, line_numbers=True)
+
+
 def raw_lines_split(spark: SparkSession, data_dir: str, kinds=RAW_KINDS) -> DataFrame:
     """Every non-empty raw line of sheet, lead and log exports split into its fields."""
     files = read_table(spark, data_dir, "export_files").where(F.col("kind").isin(*kinds))

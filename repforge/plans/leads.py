@@ -22,6 +22,8 @@ from repforge.operators.apply import safe_map
 from repforge.operators.schema import category_levels, compare_columns, conform_columns, encode_categories
 from repforge.operators.unions import union_fill, union_strict
 from repforge.plans.common import duck_rounded_int, is_answered, read_table
+from repforge.sinks.tables import load_table, read_loaded
+from repforge.sources.files import read_quoted
 
 # Patterns searched in lead comments, in priority order: order number, e-mail, long number.
 COMMENT_PATTERNS = ("заказ №[0-9]+", "[a-z0-9._-]+@[a-z0-9.-]+", "[0-9]{5,}")
@@ -269,3 +271,13 @@ SELECT 'lead' AS kind, lead_id AS event_id, project_id, created_at AS event_at,
 UNION ALL
 SELECT 'call', call_id, project_id, started_at, caller FROM calls
 """
+
+
+def crm_export_load(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load quoted CRM export files into a typed lead table, whose rows they replace."""
+    text = read_quoted(spark, folder, sep=";")
+    typed = text.select(
+        F.col("lead_id").cast("bigint"), F.col("project_id").cast("bigint"), F.col("created_at").cast("timestamp_ntz"), "phone",
+        "utm_source", "utm_medium", "note", parse_rounded_int("amount").alias("amount"), "status")
+    load_table(typed, target, mode="truncate")
+    return read_loaded(spark, target, typed)

@@ -9,14 +9,18 @@ that records the export folder (``export_files``).  Choosing one file is a
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repforge.functions.numbers import DECIMAL_PATTERN
+from repforge.operators.fill import carry_latest
 from repforge.operators.schema import cast_columns, unique_names
-from repforge.session import materialize
+from repforge.session import fs_path, materialize, path_exists
+from repforge.sinks.swaps import finish_swap, new_folder, swap_in
+from repforge.sinks.tables import POLICIES, free_location
 from repforge.sources.lines import TEXT_MIME_TYPES, detect_separator, is_regex_match, split_fields, widen_fields
 
 log = logging.getLogger(__name__)
@@ -88,8 +92,9 @@ def choose_file(
     row = got[0]
     if mime_col and mime_col in row.asDict() and row[mime_col] not in allowed_mime:
         raise ValueError(f"{row[path_col]} has MIME type {row[mime_col]!r}, not a text file")
-    log.info("chosen file %s (id %s), modified %s, %s bytes",
-             row[name_col], row.asDict().get(id_col), row[time_col], row.asDict().get("size_bytes"))
+    about = row.asDict()
+    log.info("chosen file %s (id %s), created %s, modified %s, %s bytes, owner %s", row[name_col], about.get(id_col),
+             about.get("created_at"), row[time_col], about.get("size_bytes"), about.get("owner"))
     return row
 
 
@@ -98,12 +103,53 @@ NUMBER_FIELD = r'(^|[\t;,|])[\s\u00a0"]*[+-]?[0-9]+([.,][0-9]+)?[\s\u00a0"]*([\t
 
 
 def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines of text files: ``_file, _start`` (of the split), ``_at`` (order within it), ``_line``, and path partitions."""
-    raw = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    """Lines of text files, which end at line feeds only.
+
+    ``_file, _start`` (of the split), ``_at`` (order within it), ``_line`` without
+    its line feed, and path partitions.
+    """
+    raw = spark.read.option("lineSep", "\n").text([paths] if isinstance(paths, str) else list(paths))
     return raw.select(
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_at"), F.regexp_replace("value", "\r\\z", "").alias("_line"),
-        *[c for c in raw.columns if c != "value"])
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("_line"), *[c for c in raw.columns if c != "value"])
+
+
+def _without_return(line: Column) -> Column:
+    return F.regexp_replace(line, "\r\\z", "")
+
+
+#: A record whose quotes all stand around whole fields.
+_WELL_QUOTED = r'^(?:[^"]*+(?<![^\t;,|])"[^"]*+(?:""[^"]*+)*+"(?![^\t;,|\r]))*+[^"]*+\z'
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Lines with those put together that a quoted line break divides.
+
+    Whether a line begins inside quotes follows from the number of quotes
+    before it.  They are counted in every split of a file first, so a file can be
+    read by many tasks and a record may cross the border between two.  Files
+    with other quotes than those around fields keep their lines as they are.
+    """
+    quotes = F.regexp_count("_line", F.lit('"'))
+    counted = lines.groupBy("_file", "_start").agg(F.sum(quotes).alias("_quotes"), F.max(quotes % 2).alias("_odd"))
+    counted = materialize(counted, "quote_counts")
+    divided = counted.groupBy("_file").agg(F.sum("_quotes").alias("n"), F.max("_odd").alias("odd")).where("odd = 1 and n % 2 = 0").select("_file")
+    if divided.isEmpty():
+        return lines
+    before = lambda c, *by: F.coalesce(F.sum(c).over(
+        Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = counted.join(divided, "_file", "left_semi").select("_file", "_start", before("_quotes", "_file", "_start").alias("_earlier"))
+    inside = lines.join(starts, ["_file", "_start"]).withColumn("_before", F.col("_earlier") + before(quotes, "_file", "_start", "_at"))
+    head = F.when(F.col("_before") % 2 == 0, F.struct("_start", "_at"))
+    headed = carry_latest(inside.withColumn("_begins", head), "_begins", ["_file"], ["_start", "_at"], F.col("_start"), "_head")
+    partitions = [c for c in lines.columns if not c.startswith("_")]
+    parts = F.array_sort(F.collect_list(F.struct("_start", "_at", "_line")))
+    records = headed.groupBy("_file", "_head", *partitions).agg(F.array_join(F.transform(parts, lambda p: p["_line"]), "\n").alias("_line")).select(
+        "_file", "_head._start", "_head._at", "_line", *partitions)
+    records = materialize(records, "quoted_records")
+    other = records.where(~F.col("_line").rlike(_WELL_QUOTED)).select("_file").distinct()
+    records = records.join(other, "_file", "left_anti")
+    return lines.join(records.select("_file").distinct(), "_file", "left_anti").unionByName(records)
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -158,7 +204,7 @@ def read_delimited(
     have null there.  Types are detected over all rows.  Columns in folder
     names (``name=value``) come first.
     """
-    lines = _text_lines(spark, paths)
+    lines = _whole_records(_text_lines(spark, paths)).withColumn("_line", _without_return(F.col("_line")))
     partitions = [c for c in lines.columns if not c.startswith("_")]
     files = _first_lines(lines)
     sep_col = F.lit(sep) if sep is not None else detect_separator("_first", F.lit(""))
@@ -207,20 +253,77 @@ def apply_column_types(df: DataFrame, types: str = "c", keep: Sequence[str] = ()
     return typed.withColumns({c: _q(c).try_cast("timestamp_ntz") for c, t in chosen if t == "T"})
 
 
-def read_raw(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, types: str | None = None, line_numbers: bool = False) -> DataFrame:
     """Read one export file from disk as headerless, unquoted text columns ``V1..Vn``.
 
     The rules are those of ``repforge.sources.lines``; short rows have nulls at
     the end and empty lines are skipped.  ``types`` may give one letter for
-    each column, as in ``apply_column_types``.  Give it the ``path`` of the row
+    each column, as in ``apply_column_types``.  ``line_numbers`` adds each row's
+    line in the file, ``line_no``, in front.  Give it the ``path`` of the row
     that ``choose_file`` returns.
     """
-    lines = _text_lines(spark, path)
-    first = _first_lines(lines).first()
-    if first is None:
-        return spark.createDataFrame([], "V1 string")
-    sep = F.lit(";") if path.lower().endswith(".csv") else detect_separator(F.lit(first["_first"]), F.lit(""))
-    line = F.when(F.col("_at") == first["_first_at"], F.regexp_replace("_line", "^\ufeff", "")).otherwise(F.col("_line"))
-    fields = lines.where("_line <> ''").select(split_fields(line, sep).alias("fields"))
-    table = widen_fields(fields)
-    return apply_column_types(table, types) if types else table
+    lines = _text_lines(spark, path).withColumn("_line", _without_return(F.col("_line")))
+    first = lines.where("_start = 0").agg(F.min("_at").alias("at"), F.regexp_replace(F.min_by("_line", "_at"), "^\ufeff", "").alias("line")).first()
+    keep = []
+    if line_numbers:  # counted in every split of the file, after the lines of the splits before
+        per_split = lines.groupBy("_start").agg(F.count("*").alias("_n"))
+        earlier = per_split.select("_start", (F.sum("_n").over(Window.orderBy("_start")) - F.col("_n")).alias("_earlier"))
+        in_split = F.row_number().over(Window.partitionBy("_start").orderBy("_at"))
+        lines = lines.withColumn("_no", in_split).join(earlier, "_start").withColumn("line_no", (F.col("_earlier") + F.col("_no")).cast("int"))
+        keep = ["line_no"]
+    sep = F.lit(";") if path.lower().endswith(".csv") else detect_separator(F.lit(first["line"]).cast("string"), F.lit(""))
+    line = F.when(F.col("_at") == first["at"], F.regexp_replace("_line", "^\ufeff", "")).otherwise(F.col("_line"))
+    fields = lines.withColumn("_line", line).where("_line <> ''").select(*keep, split_fields(F.col("_line"), sep).alias("fields"))
+    width = fields.agg(F.max(F.size("fields"))).first()[0] or 1
+    table = widen_fields(fields, keep=keep, width=width)
+    return apply_column_types(table, types, keep=keep) if types else table
+
+
+def read_quoted(spark: SparkSession, paths: str | Sequence[str], sep: str = ";") -> DataFrame:
+    """Read files whose text fields stand in quotes, all with one header, as text columns.
+
+    Inside quotes everything belongs to the value, line breaks included, and a
+    doubled quote stands for one.  An empty field without quotes is null.
+    Files are read in splits of any size.
+    """
+    records = materialize(_whole_records(_text_lines(spark, paths)), "records")
+    heads = materialize(records.groupBy("_file").agg(F.min(F.struct("_start", "_at", "_line")).alias("head")), "headers")
+    headers = heads.select(_without_return(F.regexp_replace("head._line", "^\ufeff", "")).alias("line")).distinct().limit(2).collect()
+    if len(headers) != 1:
+        raise ValueError("the files have different headers" if headers else f"no records in {paths}")
+    names = [name.strip('"') for name in headers[0]["line"].split(sep)]
+    data = records.join(heads.select("_file", "head._start", "head._at"), ["_file", "_start", "_at"], "left_anti").where("_line <> ''")
+    quoted = re.escape(sep)
+    field = rf'{quoted}("[^"]*+(?:""[^"]*+)*+"|[^"{quoted}]*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), _without_return(F.col("_line"))), F.lit(field), F.lit(1))
+
+    def value(i: int) -> Column:
+        text = F.get("_fields", F.lit(i))
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inner).otherwise(F.nullif(text, F.lit("")))
+
+    return data.withColumn("_fields", fields).select(*[value(i).alias(name) for i, name in enumerate(names)])
+
+
+def fetch_file(spark: SparkSession, source: str, target: str, policy: str = "rename") -> str:
+    """Copy a file byte for byte to ``target`` under a conflict policy; returns where the file to use lies.
+
+    An existing target stays and the copy gets the time in its name
+    (``rename``), is replaced (``overwrite``), stays and is used (``skip``), or
+    raises an error (``error``).  The copy gets its name when it is complete.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}")
+    finish_swap(spark, target)
+    if path_exists(spark, target):
+        if policy == "error":
+            raise FileExistsError(f"{target} already exists")
+        if policy == "skip":
+            return target
+        if policy == "rename":
+            target = free_location(spark, target)
+    (from_fs, old), (to_fs, new) = fs_path(spark, source), fs_path(spark, new_folder(target))
+    jvm = spark.sparkContext._jvm
+    jvm.org.apache.hadoop.fs.FileUtil.copy(from_fs, old, to_fs, new, False, spark.sparkContext._jsc.hadoopConfiguration())
+    swap_in(spark, new.toString(), target)
+    return target

@@ -1,16 +1,17 @@
 """File readers on small files written by the test."""
 
 import os
+import random
 import time
 
 import pytest
 
-from repforge.sources.files import choose_file, list_folder, read_delimited
+from repforge.sources.files import choose_file, fetch_file, list_folder, read_delimited, read_quoted, read_raw
 
 
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as f:
+    with open(path, "w", encoding="utf-8", newline="") as f:
         f.write(text)
 
 
@@ -40,3 +41,57 @@ def test_list_folder_and_choose(spark, scratch):
     assert (newest.name, oldest.name) == ("COSTS_2.CSV", "costs_1.csv")
     with pytest.raises(FileNotFoundError):
         choose_file(listing, pattern="nothing", mime_col=None, id_col="path")
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Files are cut into splits of 100 bytes, so that most records meet a border."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_quoted_fields_come_back_whole_over_split_borders(spark, scratch, small_splits):
+    rng = random.Random(4)
+    parts = ["заказ", ";", '"', "\n", "\r", "\r\n", " ", "\\", "x" * 90, "\n\n", ","]
+    values = ["", " a ", "\n", '"', None] + ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(150)]
+    quote = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    for name, own in (("a.txt", values[:60]), ("b.txt", values[60:])):
+        _write(f"{scratch}/crm/{name}", "id;text;end\n" + "".join(f"{values.index(v)};{quote(v)};{quote(v)}\n" for v in own))
+    got = {int(r["id"]): (r["text"], r["end"]) for r in read_quoted(spark, f"{scratch}/crm").collect()}
+    assert got == {values.index(v): (v, v) for v in values}
+    assert spark.read.text(f"{scratch}/crm").rdd.getNumPartitions() > 20
+    _write(f"{scratch}/crm/c.txt", "id;other\n")
+    with pytest.raises(ValueError):
+        read_quoted(spark, f"{scratch}/crm")
+
+
+def test_delimited_files_with_line_breaks_in_fields(spark, scratch, small_splits):
+    long = "one\ntwo;\n" + "three " * 30
+    _write(f"{scratch}/a.csv", f'id;note\n1;"{long}"\n2;plain\rtext\n3;"x"\n')
+    assert {r["id"]: r["note"] for r in read_delimited(spark, f"{scratch}/a.csv").collect()} == {1: long, 2: "plain\rtext", 3: "x"}
+    _write(f"{scratch}/b.csv", 'id;note\n1;a 5" pipe\n2;another 6" pipe\n3;"open\n4;end\n')  # quotes that aren't around fields
+    assert read_delimited(spark, f"{scratch}/b.csv").count() == 4
+
+
+def test_raw_lines_are_numbered_over_splits(spark, scratch, small_splits):
+    lines = ["\ufeffa;b"] + [f"{i};x\ry" if i % 3 else "\r" for i in range(1, 100)]
+    _write(f"{scratch}/raw.txt", "\n".join(lines) + "\n")
+    got = [(r["line_no"], r["V1"], r["V2"]) for r in read_raw(spark, f"{scratch}/raw.txt", line_numbers=True).orderBy("line_no").collect()]
+    assert got == [(1, "a", "b")] + [(i + 1, str(i), "x\ry") for i in range(1, 100) if i % 3]
+
+
+def test_fetched_files_follow_the_policy(spark, scratch):
+    _write(f"{scratch}/from/a.txt", "new\r\n")
+    text = lambda path: open(path, newline="").read()
+    place = f"{scratch}/data/a.txt"
+    assert fetch_file(spark, f"{scratch}/from/a.txt", place, "error") == place and text(place) == "new\r\n"
+    _write(place, "old")
+    with pytest.raises(FileExistsError):
+        fetch_file(spark, f"{scratch}/from/a.txt", place, "error")
+    assert fetch_file(spark, f"{scratch}/from/a.txt", place, "skip") == place and text(place) == "old"
+    copies = {fetch_file(spark, f"{scratch}/from/a.txt", place) for _ in range(2)}
+    assert len(copies) == 2 and text(place) == "old" and {text(c) for c in copies} == {"new\r\n"}
+    assert fetch_file(spark, f"{scratch}/from/a.txt", place, "overwrite") == place and text(place) == "new\r\n"
+    with pytest.raises(ValueError):
+        fetch_file(spark, f"{scratch}/from/a.txt", place, "other")
