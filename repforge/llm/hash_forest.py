@@ -3,8 +3,9 @@
 Each tree gives a vector a long string of bits, one for each random plane, and
 keeps the strings in a sorted array.  Vectors that share a prefix with a query
 then lie next to each other.  A search starts at the longest prefixes in all
-trees and shortens them together, bit by bit, until they hold enough vectors;
-these are compared with the query exactly.
+trees and shortens them together, bit by bit, until they hold enough vectors,
+but at least as many different ones as are asked for; these are compared with
+the query exactly.
 
 The table is cut into parts of ``PART_ROWS`` rows with a forest each, and the
 queries visit every part in blocks.  So tasks and memory have a fixed size and
@@ -51,8 +52,11 @@ class PrefixForest:
         bits = np.einsum("nd,tbd->tnb", vectors, self.planes, optimize=True) > 0
         return bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
-    def ranges(self, queries: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each tree and query, the part of the sorted array under the common prefix length."""
+    def ranges(self, queries: np.ndarray, reach: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree and query, the part of the sorted array under the common prefix length.
+
+        One tree at least holds ``least`` vectors there, or all of them.
+        """
         strings = self._strings(np.column_stack([queries, np.zeros(len(queries))]))
         first, last = np.zeros_like(strings), np.zeros_like(strings)
         open_ = np.arange(len(queries))
@@ -60,20 +64,21 @@ class PrefixForest:
             low = strings[:, open_] >> dropped << dropped
             first[:, open_] = [np.searchsorted(s, x) for s, x in zip(self.sorted, low)]
             last[:, open_] = [np.searchsorted(s, x) for s, x in zip(self.sorted, low + (1 << dropped))]
-            held = (last[:, open_] - first[:, open_]).sum(axis=0)
-            open_ = open_[held < reach * len(self.vectors)]
+            held = last[:, open_] - first[:, open_]
+            few = held.max(axis=0) < min(least, len(self.vectors))
+            open_ = open_[few | (held.sum(axis=0) < reach * len(self.vectors))]
             if not len(open_):
                 break
         return first, last
 
-    def candidates(self, queries: np.ndarray, reach: float):
-        """Numbers of the vectors found for each query, in turn."""
-        first, last = self.ranges(queries, reach)
+    def candidates(self, queries: np.ndarray, reach: float, least: int):
+        """For each query in turn, which of the vectors were found."""
+        first, last = self.ranges(queries, reach, least)
         for q in range(len(queries)):
             found = np.zeros(len(self.vectors), bool)
             for order, a, b in zip(self.order, first[:, q], last[:, q]):
                 found[order[a:b]] = True
-            yield np.flatnonzero(found)
+            yield found
 
 
 def _search_part(rows: pd.DataFrame, queries: pd.DataFrame, k: int, reach: float) -> pd.DataFrame:
@@ -82,8 +87,10 @@ def _search_part(rows: pd.DataFrame, queries: pd.DataFrame, k: int, reach: float
     if len(rows) and len(queries):
         ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(float)
         query_ids, wanted = queries["vec_id"].to_numpy(), np.stack(queries["vector"]).astype(float)
-        for q, found in enumerate(PrefixForest(vectors).candidates(wanted, reach)):
-            found = found[ids[found] != query_ids[q]]
+        # Copies of a vector are found together, so that a group of them doesn't end a search early.
+        different, number = np.unique(vectors, axis=0, return_inverse=True)
+        for q, near in enumerate(PrefixForest(different).candidates(wanted, reach, k + 1)):
+            found = np.flatnonzero(near[number] & (ids != query_ids[q]))
             scores = vectors[found] @ wanted[q]
             if len(found) > k:  # all that tie with the k-th best stay in the race
                 near = scores >= np.partition(scores, -k)[-k]
@@ -102,7 +109,7 @@ def fit_reach(vectors: np.ndarray, k: int) -> float:
     np.fill_diagonal(scores, -np.inf)
     exact = np.argpartition(-scores, k - 1, axis=1)[:, :k]
     for reach in REACHES:
-        recall = [np.isin(e, c).mean() for e, c in zip(exact, forest.candidates(queries, reach))]
+        recall = [found[e].mean() for e, found in zip(exact, forest.candidates(queries, reach, k + 1))]
         if np.mean(recall) >= SAMPLE_RECALL:
             return reach
     return REACHES[-1]

@@ -25,11 +25,13 @@ def _key_hash(key: Column) -> Column:
 
 
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+                      min_documents: int = MIN_DOCUMENTS, counts: bool = True) -> DataFrame:
     """``docs`` without the lines found in ``min_documents`` documents or more.
 
     The text column keeps its other lines, joined by ``\\n`` in their order;
-    ``n_lines`` and ``n_dropped`` count the lines before and those dropped.
+    ``n_lines`` and ``n_dropped`` count the lines before and those dropped, and
+    replace columns with these names; without ``counts`` no column is added or
+    replaced.
     Blank lines always stay.  A null text is one empty line and comes back as
     an empty text; a text that loses all its lines becomes empty too.
     Every row counts as a document and is returned, repeated rows included.
@@ -45,17 +47,16 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     })
     lines = F.split(F.col(f"`{text_col}`"), "\n", -1)
     hashed = source.select("_doc", F.transform(F.transform(lines, line_key), _key_hash).alias("keys"))
-    counts = hashed.select(F.explode_outer(F.array_distinct("keys")).alias("key")).where("key is not null")
+    found = hashed.select(F.explode_outer(F.array_distinct("keys")).alias("key")).where("key is not null")
     # As a table of its own, Spark knows its size and can split a line that very many documents have.
-    common = stage(counts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents), "common_lines")
+    common = stage(found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents), "common_lines")
     places = hashed.select("_doc", F.posexplode_outer("keys").alias("pos", "key")).where("key is not null")
     dropped = places.join(common, "key", "left_semi").groupBy("_doc").agg(F.collect_set("pos").alias("_dropped"))
     # The split lines stay a column of their own: both uses below must not split the text again.
     split = source.join(dropped, "_doc", "left").withColumn("_lines", lines)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     kept_text = F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n")
-    return split.withColumns({
-        text_col: F.when(F.col("_dropped").isNull(), F.col(f"`{text_col}`")).otherwise(kept_text),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-    }).drop("_doc", "_lines", "_dropped")
+    new = {text_col: F.when(F.col("_dropped").isNull(), F.col(f"`{text_col}`")).otherwise(kept_text)}
+    if counts:
+        new |= {"n_lines": F.size("_lines").cast("long"), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")}
+    return split.withColumns(new).drop("_doc", "_lines", "_dropped")

@@ -26,6 +26,8 @@ BLOCK_WORDS = 1024
 BUCKET_ROWS = 2048
 #: Slots that one row is expanded into at most.
 CHUNK_SLOTS = 4096
+#: Slots that a task draws on average.
+TASK_SLOTS = 4 * CHUNK_SLOTS
 #: Swaps that each number of a permutation may go through.
 SWAPS = 40
 
@@ -116,7 +118,9 @@ def draw_slots(sources: DataFrame, shards: int, most: int, block_words: int, see
     last = F.floor((F.col("wanted") - 1) / block_words)
     chunks = passes.withColumn("last", last).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor(F.col("last") / CHUNK_SLOTS))))
     start = F.col("chunk") * CHUNK_SLOTS
-    slots = chunks.repartition("source", "pass", "chunk").withColumn(
+    # A set number of tasks, as the few rows here become very many.
+    tasks = (sources.agg(F.sum("target")).first()[0] or 0) // (block_words * TASK_SLOTS) + 1
+    slots = chunks.repartition(int(tasks), "source", "pass", "chunk").withColumn(
         "slot", F.explode(F.sequence(start, F.least(start + CHUNK_SLOTS - 1, "last"))))
     key = (F.lit(seed), F.col("source"), F.col("pass"))
     full = F.floor(F.col("source_size") / block_words)

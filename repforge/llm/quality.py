@@ -83,9 +83,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     About ``SAMPLE_ROWS`` labels of each class are taken by the hash of their
     id, so the same tables always give the same model.  A text of more than
     ``SAMPLE_CHARS`` characters is represented by as many in a row, from a place
-    that its hash gives.  Half of the texts go into the dictionaries, the other
-    half fix the curve, weighted to the share of each class among all labels.  Without texts of both classes the curve stays
-    flat at the share of good labels (one half if there are none).
+    that its hash gives.  Half of the texts are for the dictionaries, which hold
+    ``DICTIONARY_BYTES`` of each class at most; the other half fix the curve,
+    weighted to the share of each class among all labels.  Without texts of
+    both classes the curve stays flat at the share of good labels (one half if
+    there are none).
     """
     labels = labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("_good")).where(
         "_id is not null and _good in (0, 1)")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from repforge.llm.storage import stage
 
 SLOTS = 8192
+#: Parts of a slot that are numbered apart from each other.
+SLOT_PARTS = 32
 
 
 def slot_of(key: Column, slots: int = SLOTS) -> Column:
@@ -22,9 +24,11 @@ def slot_of(key: Column, slots: int = SLOTS) -> Column:
 
 
 def slot_totals(records: DataFrame, key: Column, size: Column, slots: int = SLOTS) -> DataFrame:
-    """``virtual_slot, n_rows, bytes`` of every slot that has records."""
-    return records.select(slot_of(key, slots).alias("virtual_slot"), size.alias("size")).groupBy("virtual_slot").agg(
+    """``virtual_slot, n_rows, bytes`` of every slot, those without records included."""
+    found = records.select(slot_of(key, slots).alias("virtual_slot"), size.alias("size")).groupBy("virtual_slot").agg(
         F.count("*").alias("n_rows"), F.sum("size").alias("bytes"))
+    every = records.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    return every.join(found, "virtual_slot", "left").fillna(0, ["n_rows", "bytes"])
 
 
 def assign_slots(totals: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
@@ -67,27 +71,41 @@ def assign_slots(totals: DataFrame, shards: int, current: DataFrame | None = Non
 def place_records(records: DataFrame, slot_table: DataFrame, key_col: str, slots: int = SLOTS) -> DataFrame:
     """``records`` with their ``shard`` and their ``position`` in it, from 0 without gaps.
 
-    ``slot_table`` is the version of the table made from these records.
-    Positions are counted within each slot, after the slots before it in the
-    same shard, so a shard is never numbered in one task.  The rows are
-    shuffled once, all columns with them, and can be written by shard as they are.
-    Columns that are already called ``shard`` or ``position`` are replaced.
+    ``slot_table`` is any version with all slots.  Positions are counted within
+    parts of each slot, after the parts before them in the same shard, so a
+    shard is never numbered in one task.  The rows are shuffled once, all
+    columns with them, and can be written by shard as they are.  Columns that
+    are already called ``shard`` or ``position`` are replaced.
     """
-    before = F.sum("n_rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("n_rows")
-    starts = F.broadcast(slot_table.select(F.col("virtual_slot").alias("_slot"), "shard", before.alias("_before")))
     key = F.col(f"`{key_col}`")
-    in_slot = F.row_number().over(Window.partitionBy("_of").orderBy(key)) - 1
-    numbered = records.drop("shard", "position").withColumn("_of", slot_of(key, slots)).withColumn("_row", in_slot)
-    placed = numbered.join(starts, F.col("_of") == F.col("_slot"))
-    return placed.withColumn("position", F.col("_before") + F.col("_row")).drop("_of", "_row", "_slot", "_before")
-
-
-def shard(records: DataFrame, shards: int, key_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
+    part = slot_of(key, slots * SLOT_PARTS)  # divides every slot, as its number is a multiple
+    owners = slot_table.select(F.col("virtual_slot").alias("_slot"), "shard")
+    counts = records.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).join(owners, F.col("_part") % slots == F.col("_slot"))
+    before = F.sum("_n").over(Window.partitionBy("shard").orderBy("_part")) - F.col("_n")
+    starts = F.broadcast(counts.select("_part", "shard", before.alias("_before")))  # a row for each part at most
+    in_part = F.row_number().over(Window.partitionBy("_of").orderBy(key)) - 1
+    numbered = records.drop("shard", "position").withColumn("_of", part).withColumn("_row", in_part)
+    placed = numbered.join(starts, F.col("_of") == F.col("_part"))
+    return placed.withColumn("position", F.col("_before") + F.col("_row")).drop("_of", "_row", "_part", "_before")
+
+
+def shard(records: DataFrame, shards: int, key_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS,
+          current: DataFrame | None = None, store: str | None = None) -> DataFrame:
     """Put ``records`` into ``shards`` shards of nearly equal bytes: adds ``size``, ``shard`` and ``position``.
 
     The size of a record is that of its text in UTF-8 (null: none) and 8 bytes
-    for its key.  Repeated rows get positions of their own.
+    for its key.  Repeated rows get positions of their own, null keys share a
+    slot, and columns with these three names are replaced.
+
+    ``current`` is the slot table of an earlier run, if any: only as many slots
+    move as the sizes or the number of shards ask for.  The next version is
+    written to ``store``, a new folder, where the next run can read it.
     """
     sized = records.withColumn("size", F.coalesce(F.octet_length(F.col(f"`{text_col}`")), F.lit(0)).cast("long") + 8)
-    slot_table = stage(assign_slots(slot_totals(sized, F.col(f"`{key_col}`"), F.col("size"), slots), shards), "slot_table")
+    slot_table = assign_slots(slot_totals(sized, F.col(f"`{key_col}`"), F.col("size"), slots), shards, current)
+    if store:
+        slot_table.write.parquet(store)
+        slot_table = records.sparkSession.read.schema(slot_table.schema).parquet(store)
+    else:
+        slot_table = stage(slot_table, "slot_table")
     return place_records(sized, slot_table, key_col, slots)

@@ -101,7 +101,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, bool], url_col: str = "url", l
     column that is true for good pages and null where nothing is known; without
     it the verdicts of the rules are the labels.  A template without labels
     is judged by its host, a host without labels by all of them.  Null and
-    broken URLs have an empty host and path.  Repeated rows stay.
+    broken URLs have an empty host and path.  Repeated rows stay.  Columns of
+    ``pages`` with the names of new ones are replaced.
     """
     url = F.col(f"`{url_col}`")
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url)})

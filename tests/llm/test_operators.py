@@ -316,3 +316,36 @@ def test_nearest_reaches_recall(spark):
         assert all(abs(scores[v] - s) < 1e-9 for _, v, s in hits)
     assert found / (20 * len(got)) >= 0.9
     assert hash_forest.nearest(table.where("false"), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 5, 21, 22, 100])
+@pytest.mark.parametrize("copies", [1, 13])
+def test_small_tables_give_every_neighbour(spark, n, copies):
+    """Lists are full although a group of copies lies together under long prefixes."""
+    rng = np.random.default_rng(n)
+    vectors = np.repeat(rng.normal(size=(n, 8)), copies, axis=0) if n < 100 else np.vstack([rng.normal(size=(n - copies, 8)), np.ones((copies, 8))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = Counter(r["query_id"] for r in hash_forest.nearest(table, F.lit(True), k=20).collect())
+    assert got == {i: min(20, len(vectors) - 1) for i in range(len(vectors))}
+
+
+def test_stored_slots_are_kept_for_grown_data(spark, scratch):
+    records = lambda n: spark.range(n).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
+    first = {r["doc_id"]: r["shard"] for r in sharding.shard(records(100), 5, store=f"{scratch}/v1").collect()}
+    stored = spark.read.parquet(f"{scratch}/v1")
+    assert stored.count() == sharding.SLOTS
+    placed = sharding.shard(records(3000), 5, current=stored, store=f"{scratch}/v2").collect()
+    assert len(placed) == 3000 and spark.read.parquet(f"{scratch}/v2").select("version").distinct().collect()[0][0] == 2
+    assert sum(first[r["doc_id"]] == r["shard"] for r in placed if r["doc_id"] < 100) > 60
+    sizes, places = Counter(), defaultdict(list)
+    for r in placed:
+        sizes[r["shard"]] += r["size"]
+        places[r["shard"]].append(r["position"])
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+    assert all(sorted(p) == list(range(len(p))) for p in places.values())
+
+
+def test_line_counts_can_be_left_out(spark):
+    docs = spark.createDataFrame([(i, "same\nown", "mine") for i in range(12)], "doc_id long, text string, n_lines string")
+    kept = line_dedup.drop_common_lines(docs, min_documents=13, counts=False)
+    assert kept.columns == docs.columns and {r["n_lines"] for r in kept.collect()} == {"mine"}
