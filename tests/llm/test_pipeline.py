@@ -37,3 +37,17 @@ def test_stages(spark, corpus):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, corpus)
     assert {r["doc_id"] for r in packed.collect()} == set(single)
     assert corpus_pipeline.run(spark, corpus).count() == packed.count()
+
+
+def test_odd_rows(spark, corpus, scratch):
+    """Repeated rows, null ids and texts, a column named like a count of lines, and no rows at all."""
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    first, second = docs.where("doc_id = 0"), docs.where("doc_id = 1")
+    nameless = second.selectExpr("cast(null as long) as doc_id", "concat(text, ' one more') as text", "lang", "source", "n_chars")
+    odd = docs.union(first).union(first).union(nameless).union(nameless).selectExpr("*", "'mine' as n_lines")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        odd = stage(spark, odd, corpus).cache()
+        assert odd.columns == [*docs.columns, "n_lines"] and {r["n_lines"] for r in odd.collect()} == {"mine"}
+        assert odd.where("doc_id = 0").count() == (1 if name == "near-duplicates" else 3)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), corpus).count() == 0
