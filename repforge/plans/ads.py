@@ -460,3 +460,29 @@ SELECT *,
   CASE WHEN sum(cost) OVER w <> 0 THEN cost / sum(cost) OVER w END AS cost_share
 FROM per WINDOW w AS (PARTITION BY project_id, month)
 """
+
+
+def spend_anomaly_days(spark: SparkSession, data_dir: str, days: int = 28, least_days: int = 7, factor: int = 3) -> DataFrame:
+    """Days on which a campaign spent over ``factor`` times, or under a ``factor``-th, of its usual day.
+
+    The usual cost is the median of the days with spend among the ``days``
+    calendar days before; with fewer than ``least_days`` of them, or a usual cost
+    of 0 or less, a day isn't judged.  Spend is added up by day first, so even a
+    campaign with most of the rows has one row for each day here.
+    """
+    rows = unique_ad_rows(spark, data_dir, ["project_id", "campaign_id", "report_date", "cost"]).where("report_date is not null and cost is not null")
+    daily = rows.groupBy("project_id", "campaign_id", F.col("report_date").alias("day")).agg(F.sum("cost").alias("cost"))
+    before = Window.partitionBy("project_id", "campaign_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    judged = daily.withColumns({"usual_cost": F.percentile("cost", F.lit(0.5)).over(before), "n_days": F.count("cost").over(before).cast("int")})
+    kind = F.when(F.col("cost") > factor * F.col("usual_cost"), "jump").when(factor * F.col("cost") < F.col("usual_cost"), "drop")
+    return judged.where((F.col("n_days") >= least_days) & (F.col("usual_cost") > 0)).withColumn("kind", kind).where("kind is not null")
+
+
+SPEND_ANOMALY_DAYS_SQL = f"""
+WITH d AS (SELECT project_id, campaign_id, report_date AS day, CAST(sum(cost) AS BIGINT) AS cost FROM ({UNIQUE_AD_LINES_SQL}) u
+           WHERE report_date IS NOT NULL AND cost IS NOT NULL GROUP BY ALL),
+     j AS (SELECT *, median(cost) OVER w AS usual_cost, CAST(count(*) OVER w AS INTEGER) AS n_days FROM d
+           WINDOW w AS (PARTITION BY project_id, campaign_id ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT *, CASE WHEN cost > usual_cost THEN 'jump' ELSE 'drop' END AS kind FROM j
+WHERE n_days >= 7 AND usual_cost > 0 AND (cost > 3 * usual_cost OR 3 * cost < usual_cost)
+"""

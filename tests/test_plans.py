@@ -23,6 +23,7 @@ WITH_SQL = [
     (ads.weekly_project_summary, ads.WEEKLY_PROJECT_SUMMARY_SQL),
     (ads.plan_vs_fact_daily, ads.PLAN_VS_FACT_DAILY_SQL),
     (ads.ad_device_mix, ads.AD_DEVICE_MIX_SQL),
+    (ads.spend_anomaly_days, ads.SPEND_ANOMALY_DAYS_SQL),
     (database.account_summary, database.ACCOUNT_SUMMARY_SQL),
     (leads.lead_day_keys, leads.LEAD_DAY_KEYS_SQL),
     (leads.lead_amounts, leads.LEAD_AMOUNTS_SQL),
