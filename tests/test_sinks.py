@@ -129,7 +129,8 @@ def test_daily_run_entry(spark, sf001, scratch):
 
 def test_latest_upsert_idempotent(spark, sf0001, scratch):
     t = f"{scratch}/latest"
-    typed = loads.ad_rows(spark, sf0001)
+    # Two months, as the table has a partition for each day.
+    typed = loads.ad_rows(spark, sf0001).where("report_date is null or report_date >= '2024-11-01'")
     once = sorted(map(tuple, loads.merge_latest_ad_rows(spark, typed, t).collect()), key=repr)
     twice = sorted(map(tuple, loads.merge_latest_ad_rows(spark, typed, t).collect()), key=repr)
     assert once == twice
