@@ -121,6 +121,9 @@ def _without_return(line: Column) -> Column:
 #: A record whose quotes all stand around whole fields.
 _WELL_QUOTED = r'^(?:[^"]*+(?<![^\t;,|])"[^"]*+(?:""[^"]*+)*+"(?![^\t;,|\r]))*+[^"]*+\z'
 
+#: A line that ends inside a field whose quotes began right after a separator.
+_OPEN_FIELD = r'(?:^|[\t;,|])"[^"]*+(?:""[^"]*+)*+\z'
+
 
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Lines with those put together that a quoted line break divides.
@@ -140,6 +143,9 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = counted.join(divided, "_file", "left_semi").select("_file", "_start", before("_quotes", "_file", "_start").alias("_earlier"))
     inside = lines.join(starts, ["_file", "_start"]).withColumn("_before", F.col("_earlier") + before(quotes, "_file", "_start", "_at"))
+    # Two stray quotes far apart would make one record of all between them, so such files are left out first.
+    stray = (F.col("_before") % 2 == 0) & (quotes % 2 == 1) & ~F.col("_line").rlike(_OPEN_FIELD)
+    inside = inside.join(materialize(inside.where(stray).select("_file").distinct(), "stray_quotes"), "_file", "left_anti")
     head = F.when(F.col("_before") % 2 == 0, F.struct("_start", "_at"))
     headed = carry_latest(inside.withColumn("_begins", head), "_begins", ["_file"], ["_start", "_at"], F.col("_start"), "_head")
     partitions = [c for c in lines.columns if not c.startswith("_")]

@@ -72,6 +72,9 @@ def test_delimited_files_with_line_breaks_in_fields(spark, scratch, small_splits
     assert {r["id"]: r["note"] for r in read_delimited(spark, f"{scratch}/a.csv").collect()} == {1: long, 2: "plain\rtext", 3: "x"}
     _write(f"{scratch}/b.csv", 'id;note\n1;a 5" pipe\n2;another 6" pipe\n3;"open\n4;end\n')  # quotes that aren't around fields
     assert read_delimited(spark, f"{scratch}/b.csv").count() == 4
+    _write(f"{scratch}/c.csv", 'id;note\n1;a 5" pipe\n2;x\n3;y\n4;a 6" pipe\n')
+    both = read_delimited(spark, [f"{scratch}/a.csv", f"{scratch}/c.csv"])
+    assert sorted(r["note"] for r in both.collect()) == sorted([long, "plain\rtext", "x", 'a 5" pipe', "x", "y", 'a 6" pipe'])
 
 
 def test_raw_lines_are_numbered_over_splits(spark, scratch, small_splits):
