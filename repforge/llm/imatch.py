@@ -1,16 +1,17 @@
 """Document fingerprints after the I-Match scheme, from terms that are neither common nor rare.
 
 A corpus-wide lexicon keeps the terms within a band of inverse document
-frequency.  From it come randomised subsets: a subset holds the terms whose
-hashes begin with a given bit pattern, and longer beginnings give smaller
-subsets within it.  For each of ``PATTERNS`` patterns a document takes the
-smallest subset in which it has terms, sorts them and hashes them together.
-Documents that share most of their terms agree in many of these hashes.
+frequency.  It is divided at random into ``SUBSETS`` subsets, and each of these
+has smaller subsets within it.  For every subset a document's terms in it are
+sorted and hashed together.  A changed term changes only the hashes of the few
+subsets that hold it, so documents that share most of their terms agree in many
+hashes.  The small subsets are there for long texts, which have some term
+changed in every large one.
 
 Terms are told apart by ``TERM_BITS`` bits of their hash.  So the counts and
 the lexicon have the same bounded size for every corpus.  Rare words that fall
 on one number add up to about the same share of the documents everywhere.  That
-share lies below the band while documents have fewer than about 790 different
+share lies below the band while documents have fewer than about 3,100 different
 rare words on average; with more, rare words enter the lexicon too.
 """
 
@@ -19,13 +20,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PATTERNS = 32
-TERM_BITS = 18
+#: Every term of the lexicon is in one of so many subsets.
+SUBSETS = 64
+#: Each subset is hashed as a whole, and so are the fourth and the sixteenth of it whose further bits are 0.
+FURTHER_BITS = (0, 2, 4)
+HASHES = SUBSETS * len(FURTHER_BITS)
+TERM_BITS = 20
 #: Shares of the documents that a term of the lexicon is found in: an inverse document frequency of 2.3 to 5.8.
 RAREST, COMMONEST = 0.003, 0.1
 
 WORD_BORDERS = r"[^\p{L}\p{N}]+"
-POSITIVE = (1 << 63) - 1
 
 
 def terms_of(text: Column) -> Column:
@@ -48,23 +52,15 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> list[int]:
     return [found.get(word, 0) for word in range((1 << TERM_BITS) // 64)]
 
 
-def signatures(terms: str) -> Column:
-    """``PATTERNS`` hashes of 16 bits, one for each random pattern; all 0 without terms.
-
-    The patterns begin with the numbers from 0 to ``PATTERNS`` - 1, so a long
-    document looks for the smallest subset among few of its terms.
-    """
-    rest = 1 << (63 - (PATTERNS - 1).bit_length())
-    patterns = F.array(*[F.lit(k * rest) + F.pmod(F.xxhash64(F.lit(k)), F.lit(rest)) for k in range(PATTERNS)])
-    away = lambda t, at: t.bitwiseXOR(at["pattern"])
-    at = F.transform(patterns, lambda p: F.struct(p.alias("pattern"), F.filter(terms, lambda t: t.bitwiseXOR(p) < rest).alias("own")))
-    at = F.transform(at, lambda a: F.struct(a["pattern"], F.when(F.size(a["own"]) > 0, a["own"]).otherwise(F.col(terms)).alias("terms")))
-    at = F.transform(at, lambda a: F.struct(
-        a["pattern"], a["terms"], F.array_min(F.transform(a["terms"], lambda t: away(t, a))).alias("least")))
-    # In the same subset as the nearest term: the first bit that departs from the pattern is the same.
-    same = lambda a: F.filter(a["terms"], lambda t: away(t, a).bitwiseAND(a["least"]) >= away(t, a).bitwiseXOR(a["least"]))
-    hashes = F.transform(at, lambda a: F.pmod(F.xxhash64(F.sort_array(same(a))), F.lit(1 << 16)).cast("int"))
-    return F.when(F.size(terms) == 0, F.array_repeat(F.lit(0), PATTERNS)).otherwise(hashes)
+def signatures(terms: Column) -> Column:
+    """``HASHES`` hashes of 16 bits from an ascending array of hashed terms; 0 for a subset without terms."""
+    eight = F.sequence(F.lit(0), F.lit(7))
+    # Terms are divided by three bits and then by three more, so each is looked at 16 times instead of 64.
+    parts = F.transform(eight, lambda i: F.filter(terms, lambda t: t.bitwiseAND(F.lit(7)) == i))
+    parts = F.flatten(F.transform(parts, lambda p: F.transform(eight, lambda i: F.filter(p, lambda t: F.shiftright(t, 3).bitwiseAND(F.lit(7)) == i))))
+    zero = lambda bits: lambda t: t.bitwiseAND(F.lit(((1 << bits) - 1) * SUBSETS)) == 0
+    within = lambda bits: F.transform(parts, lambda p: F.filter(p, zero(bits)))
+    return F.transform(F.concat(*map(within, FURTHER_BITS)), lambda s: F.when(F.size(s) == 0, 0).otherwise(F.pmod(F.xxhash64(s), F.lit((1 << 16) - 1)) + 1).cast("int"))
 
 
 def with_fingerprint(docs: DataFrame, words: list[int], text_col: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -77,13 +73,14 @@ def with_fingerprint(docs: DataFrame, words: list[int], text_col: str = "text",
     known = F.filter("_all", lambda t: F.getbit(F.get(bit_set, F.shiftright(t, 6)), t % 64) == 1)
     terms = docs.withColumn("_all", terms_of(F.col(f"`{text_col}`"))).withColumn("_known", known)
     used = F.when(F.size("_known") > 0, F.col("_known")).otherwise(F.col("_all"))
-    terms = terms.withColumn("_terms", F.transform(used, lambda t: F.xxhash64(t).bitwiseAND(F.lit(POSITIVE))))
-    return terms.withColumn(name, signatures("_terms")).drop("_all", "_known", "_terms")
+    terms = terms.withColumn("_terms", F.sort_array(F.transform(used, lambda t: F.xxhash64(t))))
+    return terms.withColumn(name, signatures(F.col("_terms"))).drop("_all", "_known", "_terms")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the hashes in which two fingerprints agree, from 0 to 1."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / PATTERNS
+    """Share of the hashes in which two fingerprints agree, from 0 to 1, over subsets with terms of either."""
+    count = lambda fits: F.size(F.filter(F.zip_with(a, b, fits), lambda fit: fit))
+    return F.when(a == b, 1.0).otherwise(count(lambda x, y: (x == y) & (x > 0)) / count(lambda x, y: (x > 0) | (y > 0)))
 
 
 def as_text(fingerprint: Column) -> Column:

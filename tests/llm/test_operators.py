@@ -216,6 +216,10 @@ def test_next_row(spark):
     ids.sort(reverse=True)
     want = dict(zip(ids, ids[1:] + ids[:1]))
     assert {r["doc_id"]: int(r["after"]) for r in neighbours.with_next(table, "doc_id", {"after": "text"}).collect()} == want
+    # Ids in two dense clusters and one far away: no range gets many more rows than another.
+    dense = spark.range(20_000).union(spark.range(10**9, 10**9 + 20_000)).union(spark.range(10**17, 10**17 + 1)).withColumnRenamed("id", "doc_id")
+    sizes = dense.groupBy(neighbours._ranges(dense, F.col("doc_id"))).count().collect()
+    assert max(r["count"] for r in sizes) <= neighbours.RANGE_ROWS
     one = spark.createDataFrame([(3, "x"), (None, "y")], "doc_id long, text string")
     assert {(r["doc_id"], r["after"]) for r in neighbours.with_next(one, "doc_id", {"after": "text"}).collect()} == {(3, "x"), (None, None)}
     assert neighbours.with_next(one.where("false"), "doc_id", {"after": "text"}).count() == 0
@@ -233,7 +237,7 @@ def test_document_fingerprints(spark, odd, empty):
     other = prints.alias("x").join(prints.alias("y"), F.expr("x.doc_id = y.doc_id + 1")).select(imatch.likeness(F.col("x.a"), F.col("y.a"))).collect()
     assert min(r[0] for r in near) > max(r[0] for r in other)
     got = {r["doc_id"]: r["f"] for r in imatch.with_fingerprint(odd, lexicon, "text", "f").collect()}
-    assert got[1] == got[2] == got[3] == [0] * imatch.PATTERNS and got[5] == got[6] != got[4]
+    assert got[1] == got[2] == got[3] == [0] * imatch.HASHES and got[5] == got[6] != got[4]
     assert imatch.with_fingerprint(empty, imatch.lexicon(empty)).count() == 0
 
 

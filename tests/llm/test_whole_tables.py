@@ -55,7 +55,9 @@ def test_fingerprints_and_groups(spark, tables, docs):
 def test_edited_texts(spark, tables, docs):
     order = sorted(docs, reverse=True)
     following = dict(zip(order, order[1:] + order[:1]))
-    for i, r in by_id(queries.document_fingerprints(spark, tables)).items():
+    got = by_id(queries.document_fingerprints(spark, tables))
+    assert sum(r["near_edited"] > r["near_next"] for r in got.values()) >= 0.95 * sum(len(text.split()) > 10 for text in docs.values())
+    for i, r in got.items():
         text, half = docs[i], len(docs[i]) // 2
         assert (r["n_chars"], r["edited_sha256"]) == (len(text), sha(text[: len(text) - half] + docs[following[i]][:half]))
         assert 0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1
