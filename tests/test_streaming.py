@@ -28,6 +28,19 @@ def test_stream_totals_equal_batch_with_late_rows_and_restart(spark, sf0001, scr
     assert got == exp
 
 
+def test_stream_totals_are_read_from_the_last_snapshot(spark, sf0001, scratch):
+    ads = read_table(spark, sf0001, "ad_stats")
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for part in range(6):
+        _land(ads.where(F.col("line_no") % 6 == part), landing)
+    ad_totals.start_daily_totals(
+        spark, landing, ads.schema, f"{scratch}/ckpt", out, max_files_per_trigger=1, snapshot_batches=2).awaitTermination()
+    read = {(r["kind"], r["batch_id"]) for r in ad_totals.changes_to_read(spark, out).select("kind", "batch_id").distinct().collect()}
+    assert read == {("totals", 3), ("changes", 4), ("changes", 5)}
+    got = sorted(map(tuple, ad_totals.current_totals(spark, out).collect()), key=repr)
+    assert got == sorted(map(tuple, ad_totals.daily_totals(ads).collect()), key=repr)
+
+
 def test_export_ingest_counts_each_file_once(spark, sf001, scratch):
     files = read_table(spark, sf001, "export_files")
     lines = read_table(spark, sf001, "export_lines")
