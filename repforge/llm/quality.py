@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 #: The model is fitted on about so many labelled documents of each class, and on so many characters in a row of each.
 SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 3000
+#: Most bytes in each dictionary.  If one holds several times as much as the other, bad text is recognised less often.
 DICTIONARY_BYTES = 1 << 19
 LEVEL = 6
 #: Long texts are compressed in blocks, so that the dictionary counts alike in all of their parts.
