@@ -60,8 +60,10 @@ def start_export_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        lines = spark.read.parquet(lines_path)
         parsed = batch.where(is_parsable())
+        # File ids grow as files arrive, so the scan skips row groups that hold only lines of other batches.
+        ids = parsed.agg(F.min("file_id"), F.max("file_id")).first()
+        lines = spark.read.parquet(lines_path).where(F.col("file_id").between(*ids))
         skipped = batch.where(~is_parsable() | F.col("mime_type").isNull())
         parse_lead_lines(parsed, lines).write.mode("overwrite").parquet(f"{output_dir}/lines/batch_id={batch_id}")
         skipped.select("file_id", "name", "kind", "mime_type").write.mode("overwrite").parquet(
