@@ -2,31 +2,34 @@
 
 Templates form a tree for each host.  Going down the path, a segment that is
 common under its branch stays as it is and all others become a wildcard, so
-``/en/35546`` and ``/en/120`` both follow ``/en/*``.  Labels tell good pages from
-bad ones, for instance by their text; without any, the URLs that a rule decides
-serve as labels.  A branch whose share of good labels can't be told apart from
-that of its host is merged with the rest of the host; any other is judged by
-its own share, drawn towards its host's, as the host's is towards the overall one.
+``/en/35546`` and ``/en/120`` both follow ``/en/*``.  A branch that fewer than
+``COMMON_URLS`` URLs follow further down isn't split, however deep it is.
+Labels tell good pages from bad ones, for instance by their text; without any,
+the URLs that a rule decides serve as labels.  Branches whose shares of good
+labels can't be told apart are merged: first with their host, those that differ
+from it with one another.  What is left is judged by its own share, drawn
+towards its host's, as the host's is towards the overall one.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repforge.llm.line_dedup import LOWER, UPPER
 from repforge.llm.storage import stage
 
-#: Levels of the path that templates tell apart; deeper segments follow their branch.
-DEPTH = 3
+#: Levels after which the rows are written, so that plans stay short on deep paths.
+STAGED_LEVELS = 4
 #: A segment is common with at least this share of its branch and this many URLs.
 COMMON_SHARE = 0.02
 COMMON_URLS = 20
 #: Labels that the next wider share counts for.
 PRIOR_URLS = 10.0
-#: Standard errors within which a branch counts as similar to its host.
+#: Standard errors within which two shares of good labels count as similar.
 SIMILAR = 2.0
 #: Templates with a lower share of good labels are rejected.
 PURE_FROM = 0.35
@@ -52,20 +55,30 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, bool]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def _branches(urls: DataFrame, segment: Column) -> DataFrame:
+    """``host, template, _common``: branches to split at this level, each with its common segments (50 at most)."""
+    here = urls.select("host", "template", segment.alias("segment")).where("segment is not null")
+    totals = here.groupBy("host", "template").agg(F.count("*").alias("total")).where(F.col("total") >= COMMON_URLS)
+    counts = here.groupBy("host", "template", "segment").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_URLS)
+    common = F.when(F.col("n") >= COMMON_SHARE * F.col("total"), F.col("segment"))
+    return totals.join(counts, ["host", "template"], "left").groupBy("host", "template").agg(
+        F.collect_list(common).alias("_common"))
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template`` to rows with ``host`` and ``path``."""
-    branch = ["host", "template", "_segment"]
+    """Add ``template`` to rows with ``host`` and ``path``; takes one pass for each level that a branch is split at."""
     urls = urls.withColumns({"template": F.lit(""), "_segments": F.split(F.ltrim(F.col("path"), F.lit("/")), "/")})
-    for level in range(DEPTH):
-        urls = urls.withColumn("_segment", F.get("_segments", F.lit(level)))
-        here = urls.where("_segment is not null")
-        counts = here.groupBy(*branch).agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_URLS)
-        totals = here.groupBy("host", "template").agg(F.count("*").alias("total"))
-        common = counts.join(totals, ["host", "template"]).where(F.col("n") >= COMMON_SHARE * F.col("total"))
-        common = stage(common.select(*branch, F.col("_segment").alias("_common")), "url_branches")
-        step = F.when(F.col("_segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("_common", F.lit("*"))))
-        urls = urls.join(common, branch, "left").withColumn("template", F.concat("template", step)).drop("_common")
-    return urls.drop("_segment", "_segments")
+    for level in count():
+        segment = F.get("_segments", F.lit(level))
+        branches = stage(_branches(urls, segment), "url_branches")
+        if branches.isEmpty():
+            return urls.drop("_segments")
+        part = F.when(F.array_contains("_common", segment), segment).otherwise("*")
+        step = F.when(F.col("_common").isNull() | segment.isNull(), "").otherwise(F.concat(F.lit("/"), part))
+        urls = urls.join(branches, ["host", "template"], "left")
+        urls = urls.withColumn("template", F.concat("template", step)).drop("_common")
+        if (level + 1) % STAGED_LEVELS == 0:
+            urls = stage(urls, "url_templates")
 
 
 def template_purity(labelled: DataFrame) -> DataFrame:
@@ -80,12 +93,19 @@ def template_purity(labelled: DataFrame) -> DataFrame:
     prior = ((overall["g"] or 0) + 1) / ((overall["n"] or 0) + 1)
     drawn = lambda good, n, to: (good + PRIOR_URLS * to) / (n + PRIOR_URLS)
     hosts = counts.groupBy("host").agg(drawn(F.sum("good"), F.sum("n"), F.lit(prior)).alias("of_host"))
-    share, n = F.col("good") / F.col("n"), F.col("n")
-    error = F.sqrt(F.col("of_host") * (1 - F.col("of_host")) / n)
-    own = F.when(F.abs(share - F.col("of_host")) <= SIMILAR * error, F.col("of_host")).otherwise(
-        drawn(F.col("good"), n, F.col("of_host")))
+    spread = F.sqrt(F.col("of_host") * (1 - F.col("of_host")))
+    shares = counts.join(hosts, "host").withColumn("share", F.col("good") / F.col("n"))
+    like_host = F.abs(F.col("share") - F.col("of_host")) <= SIMILAR * spread / F.sqrt("n")
+    # In order of their shares, a branch joins the one before unless the two are apart.
+    by_share = Window.partitionBy("host").orderBy("share", "template")
+    before = lambda c: F.lag(c).over(by_share)
+    apart = F.col("share") - before("share") > SIMILAR * spread * F.sqrt(1 / F.col("n") + 1 / before("n"))
+    merged = shares.where(~like_host).withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    merged = merged.withColumn("merged", F.sum("apart").over(by_share))
+    together = lambda c: F.sum(c).over(Window.partitionBy("host", "merged"))
     rows = [
-        counts.join(hosts, "host").select("host", "template", own.alias("purity")),
+        shares.where(like_host).select("host", "template", F.col("of_host").alias("purity")),
+        merged.select("host", "template", drawn(together("good"), together("n"), F.col("of_host"))),
         hosts.select("host", F.lit(None).cast("string"), "of_host"),
         labelled.sparkSession.createDataFrame([(None, None, prior)], "host string, template string, purity double"),
     ]

@@ -273,6 +273,17 @@ def test_url_rules_and_templates(spark):
     assert url_templates.judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_url_templates_follow_deep_and_similar_branches(spark):
+    deep = "/a/b/c/d/e"
+    good = [(f"{deep}/fine/{i}", True) for i in range(200)] + [(f"{deep}/once/{i}/x", True) for i in range(10)]
+    bad = [(f"{deep}/{part}/{i}", i == 0) for part in ("ads", "bets", "pills") for i in range(20 + len(part))]
+    pages = spark.createDataFrame([(i, f"http://h.com{path}", ok) for i, (path, ok) in enumerate(good + bad)], "page_id long, url string, ok boolean")
+    got = {r["template"]: r["purity"] for r in url_templates.judge_urls(pages, {"org/": True}, label_col="ok").collect()}
+    # Ten URLs are too few for a branch of their own.
+    assert got.keys() == {f"{deep}/{part}/*" for part in ("fine", "ads", "bets", "pills")} | {f"{deep}/*"}
+    assert got[f"{deep}/ads/*"] == got[f"{deep}/bets/*"] == got[f"{deep}/pills/*"] < 0.2 < 0.9 < got[f"{deep}/fine/*"]
+
+
 def test_page_text(spark):
     pages = {
         '<html><title>t</title><script>var t="</p>";</script><nav><a href="/x">menu</a></nav><P>a &lt;b&gt; &amp;lt;<br>2 < 3<!-- no --></p>'
