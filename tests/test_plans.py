@@ -266,7 +266,7 @@ def test_header_check(spark, tables):
 
 
 def test_api_flatten_brute_force(spark, tables, scratch):
-    got = api.api_records_flatten_load(spark, tables, target=f"{scratch}/flat", quarantine_target=f"{scratch}/q")
+    got = api.api_records_flatten_load(spark, tables, target=f"{scratch}/flat")
     recs = _pandas(spark, tables, "api_records")
     usable = []
     for r in recs.itertuples():
@@ -277,7 +277,21 @@ def test_api_flatten_brute_force(spark, tables, scratch):
         if isinstance(obj, list) and obj and all(isinstance(p, tuple) for p in obj):
             usable.append((r, obj))
     assert got.count() == len(usable)
-    q = spark.read.parquet(f"{scratch}/q")
-    n_empty = sum(1 for r in recs.itertuples() if r.payload is not None and r.payload.strip() == "{}")
-    assert q.count() == len(recs) - len(usable) - n_empty
+    unusable = [(r.record_id, r.payload) for r in recs.itertuples() if r.payload is None or r.payload.strip() != "{}"]
+    for r, _ in usable:
+        unusable.remove((r.record_id, r.payload))
+    assert sorted(map(tuple, api.quarantined_records(spark, f"{scratch}/flat").collect()), key=repr) == sorted(unusable, key=repr)
     assert got.columns[:4] == ["record_id", "endpoint", "project_id", "fetched_at"]
+
+
+def test_api_flatten_with_clashing_keys(spark, scratch):
+    # Payloads made up for this test, with keys named like the columns that mark rejected rows.
+    payloads = ['{"outcome":"won","Rejected_Payload":1}', '{"outcome":null}', "{}", "[1]", None]
+    rows = ", ".join(f"({i}L, {'null' if p is None else repr(p)})" for i, p in enumerate(payloads))
+    recs = spark.sql(f"SELECT record_id, 'x' AS endpoint, 1L AS project_id, timestamp_ntz'2024-01-01' AS fetched_at, payload FROM VALUES {rows} AS t(record_id, payload)")
+    recs.write.parquet(f"{scratch}/api_records.parquet")
+    got = api.api_records_flatten_load(spark, scratch, target=f"{scratch}/flat")
+    assert got.columns[4:] == ["outcome", "Rejected_Payload"]
+    assert sorted((r[0], *r[4:]) for r in got.collect()) == [(0, "won", "1"), (1, None, None)]
+    bad = api.quarantined_records(spark, f"{scratch}/flat").collect()
+    assert sorted(map(tuple, bad)) == [(3, "[1]"), (4, None)]
