@@ -5,6 +5,11 @@ exported line once (``unique_lines``): a file loaded twice must not double
 its figures.  Aggregations are plain ``groupBy`` with map-side partial
 aggregation, so the large share of rows held by one project or campaign is
 combined inside each task before the shuffle.
+
+Given ``lines``, the table that ``loads.ad_lines_load`` keeps, a report reads
+that instead of the landed text: typed, already free of copies and partitioned
+by report day, so nothing is parsed or de-duplicated again and a report on few
+days reads only those.
 """
 
 from __future__ import annotations
@@ -35,14 +40,14 @@ WEEK_START = _dt.date(2023, 1, 1)
 WEEK_END = _dt.date(2024, 12, 31)
 
 
-def daily_cost_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cost_by_source(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Impressions, clicks and spend per report day, project and normalized source.
 
     The source is ``utm_source`` trimmed and lower-cased, so ``'Search'``,
     ``' search'`` and ``'SEARCH'`` are one source; NULL sources and NULL days
     form their own groups.
     """
-    ads = unique_ad_rows(spark, data_dir, ["report_date", "project_id", "utm_source", "impressions", "clicks", "cost"])
+    ads = unique_ad_rows(spark, data_dir, ["report_date", "project_id", "utm_source", "impressions", "clicks", "cost"], lines)
     return ads.groupBy(
         F.col("report_date").alias("report_day"),
         "project_id",
@@ -70,6 +75,7 @@ def weekly_report_rollup(
     lag: int = WEEK_LAG,
     start=WEEK_START,
     end=WEEK_END,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Ad figures per project and weekly reporting cut-off.
 
@@ -79,7 +85,7 @@ def weekly_report_rollup(
     range form one row per project with NULL cut-off.  The cut-off is a closed
     form, so no calendar table is joined.
     """
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "impressions", "clicks", "cost"])
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "impressions", "clicks", "cost"], lines)
     cut = cutoff_date(F.col("report_date"), control_day, lag, start, end)
     return ads.groupBy("project_id", cut.alias("cutoff_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -113,14 +119,14 @@ GROUP BY project_id, cutoff_date
 """
 
 
-def top_campaigns_by_cost(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_campaigns_by_cost(spark: SparkSession, data_dir: str, k: int = 10, lines: DataFrame | None = None) -> DataFrame:
     """Each project's ``k`` costliest campaigns over the whole period.
 
     Campaign cost is the sum of parsed cost over unique lines; campaigns with
     NULL cost are not ranked; ties go to the smaller campaign id.  The window
     runs over per-campaign totals, and Spark pushes the rank limit into it.
     """
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "campaign_id", "cost"])
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "campaign_id", "cost"], lines)
     per = ads.groupBy("project_id", "campaign_id").agg(
         F.sum("cost").alias("cost"), F.count(F.lit(1)).alias("n_rows")
     ).where(F.col("cost").isNotNull())
@@ -140,9 +146,9 @@ WHERE rank_no <= 10
 """
 
 
-def late_rows_report(spark: SparkSession, data_dir: str, late_after_days: int = 2) -> DataFrame:
+def late_rows_report(spark: SparkSession, data_dir: str, late_after_days: int = 2, lines: DataFrame | None = None) -> DataFrame:
     """Per project: lines, dated lines, lines loaded more than 2 days late, longest delay."""
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "loaded_at"])
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "loaded_at"], lines)
     delay = F.datediff(F.to_date("loaded_at"), F.col("report_date"))
     return ads.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -255,13 +261,13 @@ def _monthly_cost(ads: DataFrame) -> DataFrame:
     ).agg(F.sum("cost").alias("cost"))
 
 
-def cost_per_lead_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_per_lead_monthly(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Monthly ad spend, lead count and cost per lead per project.
 
     Both sides are aggregated to project and month before the full outer
     join, so the join sees one row per project-month on each side.
     """
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"])
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"], lines)
     cost = _monthly_cost(ads)
     leads = read_table(spark, data_dir, "leads").groupBy(
         "project_id", F.trunc(F.to_date("created_at"), "month").alias("month")
@@ -288,13 +294,13 @@ FROM c FULL JOIN l USING (project_id, month)
 """
 
 
-def month_to_date_pacing(spark: SparkSession, data_dir: str, as_of="2024-06-15") -> DataFrame:
+def month_to_date_pacing(spark: SparkSession, data_dir: str, as_of="2024-06-15", lines: DataFrame | None = None) -> DataFrame:
     """Spend last month and this month to date against this month's budget, as of a date."""
     d = _dt.date.fromisoformat(str(as_of))
     this_month = d.replace(day=1)
     prev_end = this_month - _dt.timedelta(days=1)
     prev_start = prev_end.replace(day=1)
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"]).where(F.col("report_date").between(prev_start, d))
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"], lines).where(F.col("report_date").between(prev_start, d))
     in_prev = F.col("report_date") <= F.lit(prev_end)
     cost = ads.groupBy("project_id").agg(
         F.sum(F.when(in_prev, F.col("cost"))).alias("prev_month_cost"),
@@ -331,6 +337,7 @@ def weekly_project_summary(
     lag: int = WEEK_LAG,
     start=WEEK_START,
     end=WEEK_END,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Weekly agency report: spend, leads, answered calls and cost per lead.
 
@@ -341,7 +348,7 @@ def weekly_project_summary(
     def week(day):
         return cutoff_date(day, control_day, lag, start, end)
 
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"]).select(
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"], lines).select(
         "project_id", week(F.col("report_date")).alias("cutoff_date"), F.col("cost").cast("bigint").alias("cost"),
         F.lit(0).cast("bigint").alias("lead"), F.lit(0).cast("bigint").alias("answered"),
     )
@@ -385,7 +392,7 @@ FROM f WHERE cutoff_date IS NOT NULL GROUP BY project_id, cutoff_date
 
 
 
-def plan_vs_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_vs_fact_daily(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Daily planned budget (from the monthly plan spread) against actual ad spend.
 
     Both sides are reduced to one row per project and day before the full
@@ -396,7 +403,7 @@ def plan_vs_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_daily_spread(spark, data_dir).groupBy("project_id", F.col("days").alias("day")).agg(
         F.sum("budget_day").alias("plan_budget")
     )
-    fact = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"]).where(F.col("report_date").isNotNull()).groupBy(
+    fact = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "cost"], lines).where(F.col("report_date").isNotNull()).groupBy(
         "project_id", F.col("report_date").alias("day")
     ).agg(F.sum("cost").alias("fact_cost"))
     j = plan.join(fact, ["project_id", "day"], "full")
@@ -420,7 +427,7 @@ FROM p FULL JOIN f USING (project_id, day)
 PLAN_VS_FACT_DAILY_SQL = _plan_vs_fact_sql()
 
 
-def ad_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_device_mix(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Impressions, clicks and spend per project, month and normalized device, with shares.
 
     ``device`` is trimmed and lower-cased (NULL stays its own group); each
@@ -428,7 +435,7 @@ def ad_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     total is NULL or 0.  Undated lines are left out.  The shares are a window
     over the per-device totals, which are a handful of rows per project-month.
     """
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "device", "impressions", "clicks", "cost"])
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "device", "impressions", "clicks", "cost"], lines)
     per = ads.where(F.col("report_date").isNotNull()).groupBy(
         "project_id", F.trunc("report_date", "month").alias("month"), normalize_label("device").alias("device")
     ).agg(
@@ -462,7 +469,7 @@ FROM per WINDOW w AS (PARTITION BY project_id, month)
 """
 
 
-def spend_anomaly_days(spark: SparkSession, data_dir: str, days: int = 28, least_days: int = 7, factor: int = 3) -> DataFrame:
+def spend_anomaly_days(spark: SparkSession, data_dir: str, days: int = 28, least_days: int = 7, factor: int = 3, lines: DataFrame | None = None) -> DataFrame:
     """Days on which a campaign spent over ``factor`` times, or under a ``factor``-th, of its usual day.
 
     The usual cost is the median of the days with spend among the ``days``
@@ -470,7 +477,7 @@ def spend_anomaly_days(spark: SparkSession, data_dir: str, days: int = 28, least
     of 0 or less, a day isn't judged.  Spend is added up by day first, so even a
     campaign with most of the rows has one row for each day here.
     """
-    rows = unique_ad_rows(spark, data_dir, ["project_id", "campaign_id", "report_date", "cost"]).where("report_date is not null and cost is not null")
+    rows = unique_ad_rows(spark, data_dir, ["project_id", "campaign_id", "report_date", "cost"], lines).where("report_date is not null and cost is not null")
     daily = rows.groupBy("project_id", "campaign_id", F.col("report_date").alias("day")).agg(F.sum("cost").alias("cost"))
     before = Window.partitionBy("project_id", "campaign_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     judged = daily.withColumns({"usual_cost": F.percentile("cost", F.lit(0.5)).over(before), "n_days": F.count("cost").over(before).cast("int")})

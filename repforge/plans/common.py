@@ -44,15 +44,18 @@ def unique_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(list(LINE_KEY))
 
 
-def unique_ad_rows(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+def unique_ad_rows(spark: SparkSession, data_dir: str, columns, lines: DataFrame | None = None) -> DataFrame:
     """Typed ad rows, one per exported line, with the line key and ``columns``.
 
     Copies of a line are identical as landed text, so a ``distinct`` over the
     needed columns keeps exactly one row per ``(file_id, line_no)``; it is a
     hash aggregate that combines map-side.  Typing runs after the shuffle, on
     fewer rows and in as many tasks as the shuffle has, whatever the input split.
+    ``lines`` holds such rows already, with all columns, and saves all of this.
     """
     cols = list(dict.fromkeys([*LINE_KEY, *columns]))
+    if lines is not None:
+        return lines.select(*cols)
     return type_ad_rows(read_table(spark, data_dir, "ad_stats").select(*cols).distinct())
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +151,28 @@ def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/outcome=quarantine")
 
 
+def _merge_days(
+    spark: SparkSession, updates: DataFrame, target: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge rows into a table partitioned by report day; only the days that ``updates`` name are read and written.
+
+    ``merge`` takes the current rows of those days (None for a new table) and
+    the updates.  Returns the table.
+    """
+    finish_swap(spark, target)
+    if not has_data(spark, target):
+        load_table(merge(None, updates), target, mode="truncate", partition_by=["report_date"], check_empty=False)
+        return read_loaded(spark, target, updates)
+    days = [r["report_date"] for r in updates.select("report_date").distinct().collect()]
+    if days:
+        touched = F.col("report_date").isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col("report_date").isNull()
+        current = read_loaded(spark, target, updates).where(touched)
+        replace_partitions(merge(current, updates), target, "report_date")
+    return read_loaded(spark, target, updates)
+
+
 def merge_latest_ad_rows(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Upsert typed ad rows into the latest-version table at ``target``.
 
@@ -159,21 +181,32 @@ def merge_latest_ad_rows(spark: SparkSession, updates: DataFrame, target: str) -
     order of the updates gives the same table.  The table is partitioned by
     report day and only the days that the updates name are read and written.
     """
+    def merge(current: DataFrame | None, upd: DataFrame) -> DataFrame:
+        if current is None:
+            return latest_per_key(upd, LATEST_KEY, [F.col(o) for o in LATEST_ORDER])
+        return upsert_latest(current, upd, LATEST_KEY, LATEST_ORDER)
+
     cols = [*LATEST_KEY, *[c for c in updates.columns if c not in LATEST_KEY]]
-    upd = updates.select(*cols)
-    finish_swap(spark, target)
-    if not has_data(spark, target):
-        merged = latest_per_key(upd, LATEST_KEY, [F.col(o) for o in LATEST_ORDER])
-        load_table(merged, target, mode="truncate", partition_by=["report_date"], check_empty=False)
-        return read_loaded(spark, target, upd)
-    days = [r["report_date"] for r in upd.select("report_date").distinct().collect()]
-    if days:
-        touched = F.col("report_date").isin([d for d in days if d is not None])
-        if None in days:
-            touched = touched | F.col("report_date").isNull()
-        current = read_loaded(spark, target, upd).where(touched)
-        replace_partitions(upsert_latest(current, upd, LATEST_KEY, LATEST_ORDER), target, "report_date")
-    return read_loaded(spark, target, upd)
+    return _merge_days(spark, updates.select(*cols), target, merge)
+
+
+def merge_ad_lines(spark: SparkSession, landed: DataFrame, target: str) -> DataFrame:
+    """Add landed ad rows to a table of typed exported lines; returns the table.
+
+    Every exported line is in it once, however often and in whichever order its
+    copies arrive.  Copies are equal, so they share a report day and meet in its
+    partition; no other day is read or written.
+    """
+    def merge(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        return (new if current is None else current.unionByName(new)).distinct()
+
+    return _merge_days(spark, type_ad_rows(landed), target, merge)
+
+
+def ad_lines_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the table of typed exported ad lines, one partition for each report day, that the spend reports can read."""
+    target = target or new_location(spark, "ad_lines")
+    return merge_ad_lines(spark, read_table(spark, data_dir, "ad_stats"), target)
 
 
 def ad_stats_latest_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

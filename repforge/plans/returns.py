@@ -81,7 +81,7 @@ FROM x GROUP BY ALL
 """
 
 
-def source_return_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_return_monthly(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Spend, leads, answered calls, revenue and return per project, month and traffic source.
 
     The four kinds of rows are stacked and summed in one pass, so a missing
@@ -93,7 +93,7 @@ def source_return_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in figures.items()]
         return df.select("project_id", F.trunc(F.to_date(day), "month").alias("month"), source.alias("source"), *columns)
 
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "utm_source", "clicks", "cost"]).where("report_date is not null")
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "report_date", "utm_source", "clicks", "cost"], lines).where("report_date is not null")
     leads = read_table(spark, data_dir, "leads")
     answered = read_table(spark, data_dir, "calls").where(is_answered("call_status")).select("call_id")
     calls = call_source_attribution(spark, data_dir).join(answered, "call_id", "left_semi")
@@ -138,10 +138,10 @@ def campaign_name_key(name) -> F.Column:
     return F.translate(F.replace(F.lower(strip_ws(name)), F.lit("\u0435\u0308"), F.lit("\u0435")), "\u0451", "\u0435")
 
 
-def campaign_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_name_normalization(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Campaigns of each project whose names differ only in case, outer white space or ё, with spend from both sources."""
     none = F.lit(None)
-    ads = unique_ad_rows(spark, data_dir, ["project_id", "campaign_name", "campaign_id", "cost"]).select(
+    ads = unique_ad_rows(spark, data_dir, ["project_id", "campaign_name", "campaign_id", "cost"], lines).select(
         "project_id", "campaign_name", "campaign_id", F.col("cost").alias("ad_cost"), none.cast("int").alias("report_cost"))
     reports = read_table(spark, data_dir, "campaign_reports").select(
         "project_id", "campaign_name", none.cast("bigint").alias("campaign_id"), none.cast("int").alias("ad_cost"),
