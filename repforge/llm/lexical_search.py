@@ -28,8 +28,11 @@ from pyspark.sql import types as T
 
 from repforge.llm.storage import stage
 
-BLOCK_ROWS = 1024
-BLOCK_BYTES = 1 << 22
+BLOCK_ROWS = 256
+BLOCK_BYTES = 1 << 20
+#: Blocks in a row group of the index files.  Spark writes and reads row groups whole, and with rows as large as
+#: these Parquet's own limit comes too late.
+GROUP_BLOCKS = 8
 #: Bits of a signature for each of its entries, and how many of them an entry sets.
 BITS_PER_ENTRY = 8
 PROBES = 3
@@ -90,9 +93,9 @@ def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ids, texts = batch.column(0), batch.column(1)
         sizes = np.array([len(t.as_buffer()) for t in texts])
         order = np.argsort(sizes, kind="stable")
-        # A new block begins where the rows or the bytes of one are full.
-        full = np.maximum(np.arange(len(order)) // BLOCK_ROWS, np.cumsum(sizes[order]) // BLOCK_BYTES)
-        for rows in np.split(order, np.flatnonzero(np.diff(full)) + 1):
+        # A new block begins with every full number of rows and of bytes.
+        full = np.diff(np.arange(len(order)) // BLOCK_ROWS) + np.diff(np.cumsum(sizes[order]) // BLOCK_BYTES)
+        for rows in np.split(order, np.flatnonzero(full) + 1):
             block = _block(ids.take(rows).to_pylist(), texts.take(rows).to_pylist())
             if block:
                 yield pa.RecordBatch.from_pylist([block], schema)
@@ -105,7 +108,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rank after all others.
     """
     rows = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID)), F.col(f"`{text_col}`").cast("binary").alias("text"))
-    return stage(rows.where("text is not null").mapInArrow(_index_batches, INDEX), "word_index")
+    blocks = rows.where("text is not null").mapInArrow(_index_batches, INDEX)
+    return stage(blocks, "word_index", **{"parquet.block.row.count.limit": GROUP_BLOCKS})
 
 
 class Questions:

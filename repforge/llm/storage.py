@@ -17,12 +17,12 @@ def in_slices(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Seri
             yield batch.iloc[start : start + rows]
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
+def stage(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder, with options for the writer, and read it back.
 
     Cuts the lineage: what follows reads files that survive a lost executor
     instead of computing ``df`` again, and plans with their measured size.
     """
     path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
