@@ -11,6 +11,7 @@ appended, and those before an edit stay valid after it.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +31,22 @@ KEPT_PIECES = 200_000
 KEPT_PAIRS = 250_000
 
 
+@lru_cache(maxsize=1)
+def _quick_split() -> re.Pattern:
+    """``SPLIT`` for texts without characters beyond U+FFFF, in half the time: its classes are spelled out for ``re``."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, digits, spaces = ("".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(kind, characters))
+                               for kind in (r"\p{L}+", r"\p{N}+", r"\s+"))
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+def split_text(text: str) -> list[str]:
+    """The pieces of a text by ``SPLIT``."""
+    # Characters beyond U+FFFF take two units in UTF-16.
+    short = len(text.encode("utf-16-le", "replace")) == 2 * len(text)
+    return (_quick_split() if short else SPLIT).findall(text)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a ``.tiktoken`` file."""
     with open(path, "rb") as lines:
@@ -88,21 +105,23 @@ class PrefixEncoder(dict):
         last = list(known or ())
         made, pairs = self.made, self.pairs
         for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
+            token = made.get(piece[:end])
+            if token is not None:  # merging makes one token of the whole prefix
+                last.append(token)
+                continue
+            for start in range(end - 1, max(end - self.longest, 1) - 1, -1):
                 token = made.get(piece[start:end])
                 if token is None:
                     continue
-                if start:
-                    pair = last[start - 1] << 32 | token
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        if len(pairs) >= KEPT_PAIRS:
-                            pairs.clear()
-                        fits = pairs[pair] = self.may_follow(last[start - 1], token)
-                    if not fits:
-                        continue
-                last.append(token)
-                break
+                pair = last[start - 1] << 32 | token
+                fits = pairs.get(pair)
+                if fits is None:
+                    if len(pairs) >= KEPT_PAIRS:
+                        pairs.clear()
+                    fits = pairs[pair] = self.may_follow(last[start - 1], token)
+                if fits:
+                    last.append(token)
+                    break
         return last
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -125,7 +144,7 @@ class PrefixEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, SPLIT.findall(text or "")))
+        return b"".join(map(self.__getitem__, split_text(text or "")))
 
 
 @lru_cache(maxsize=2)

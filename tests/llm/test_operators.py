@@ -194,6 +194,14 @@ def test_token_files_round_trip(spark, odd, empty, tokenizer_dir, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_quick_split_equals_the_pattern():
+    # Random characters of all kinds, made up for this test.
+    rng = random.Random(4)
+    kinds = [" a", "'s", "\n", "  ", "É", "Ж9", "²", "_", "\x1c", "\x85", "\u200b", "\u3000", "中", "\U0001f600", "\U0001d7d8", "\ud800"]
+    texts = ["".join(rng.choices(kinds, k=12)) for _ in range(3000)] + [f"a{chr(c)} {chr(c)}1 " for c in range(0x10000)]
+    assert [t for t in texts if byte_bpe.split_text(t) != byte_bpe.SPLIT.findall(t)] == []
+
+
 def test_byte_bpe_equals_tiktoken(odd, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
     ranks = byte_bpe.read_ranks(path)
